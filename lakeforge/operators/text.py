@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.textsplit import CHUNK_OVERLAP, CHUNK_SIZE, recursive_chunks
-from lakeforge.session import ship_package
+from lakeforge.session import ship_package, spread
 
 SLICE_CHARS = 1024
 
@@ -46,7 +46,7 @@ def chunk_recursive(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUN
                 [pa.array(out_keys, type=batch.schema.field(0).type), pa.array(out_idx, type=pa.int32()),
                  pa.array(out_text, type=pa.string())], names=[key, "chunk_idx", "text"])
 
-    return docs.select(key, text).mapInArrow(split_batches, f"{key} {key_type}, chunk_idx int, text string")
+    return spread(docs.select(key, text)).mapInArrow(split_batches, f"{key} {key_type}, chunk_idx int, text string")
 
 
 # Closing quotes and brackets that may follow sentence-ending punctuation.

@@ -67,6 +67,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    Used before Python stages whose cost per row is high: a table stored as a
+    few large files would otherwise run them on a few tasks.  Inputs that are
+    already well partitioned are left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint directory, set to a fresh local one when unset."""
     sc = spark.sparkContext
