@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -115,27 +116,43 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class CommitLog:
     """Append-only record of finished micro-batches, kept as a small Parquet table.
 
-    Each streamed batch writes its result to its own folder and then appends
-    ``(batch_id, path)`` here.  A replayed batch rewrites the same folder and
-    appends the same entry again, so readers take the newest entry per id.
+    Each streamed batch writes its results to folders of its own and then
+    appends ``(batch_id, name, path)`` per result here.  A replayed batch
+    rewrites the same folders and appends the same entries again, so readers
+    take the newest entry per name among the batches they may see.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = f"{root}/_commits"
-
-    def append(self, batch_id: int, path: str) -> None:
-        row = self.spark.createDataFrame([(int(batch_id), path)], "batch_id long, path string")
-        row.coalesce(1).write.mode("append").parquet(self.path)
-
-    def latest(self, before: int | None = None) -> str | None:
-        try:
-            log = self.spark.read.parquet(self.path)
-        except Exception as exc:  # no batch committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        self.path = f"{root}/commits"
+
+    def append(self, batch_id: int, paths: dict[str, str]) -> None:
+        rows = [(int(batch_id), name, path) for name, path in paths.items()]
+        self.spark.createDataFrame(rows, "batch_id long, name string, path string").coalesce(1) \
+            .write.mode("append").parquet(self.path)
+
+    def latest(self, before: int | None = None) -> dict[str, str]:
+        """Newest committed path per name, among batches before ``before`` when given."""
+        if not path_exists(self.spark, self.path):
+            return {}
+        log = self.spark.read.parquet(self.path)
         if before is not None:
             log = log.where(F.col("batch_id") < before)
-        row = log.orderBy(F.col("batch_id").desc()).select("path").limit(1).collect()
-        return row[0]["path"] if row else None
+        newest = log.groupBy("name").agg(F.max_by("path", "batch_id").alias("path")).collect()
+        return {r["name"]: r["path"] for r in newest}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def stream_path(path: str) -> str:
+    """A path a file stream source accepts: a single file becomes a glob matching exactly that file."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    stem, dot, ext = name.rpartition(".")
+    if not dot or not stem:
+        return path
+    return f"{folder}/{stem[:-1]}[{stem[-1]}].{ext}"
