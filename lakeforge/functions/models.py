@@ -48,10 +48,19 @@ class HashingEmbedder:
 
     def embed(self, texts: list[str | None]) -> np.ndarray:
         out = np.zeros((len(texts), self.dim), dtype=np.float32)
+        slots: dict[str, tuple[int, float]] = {}
+        rows, cols, signs = [], [], []
         for row, text in enumerate(texts):
             for word in words(text):
-                h = xxhash.xxh64_intdigest(word.encode("utf-8"))
-                out[row, h % self.dim] += 1.0 if (h >> 63) == 0 else -1.0
+                slot = slots.get(word)
+                if slot is None:
+                    h = xxhash.xxh64_intdigest(word.encode("utf-8"))
+                    slot = slots[word] = (h % self.dim, 1.0 if (h >> 63) == 0 else -1.0)
+                rows.append(row)
+                cols.append(slot[0])
+                signs.append(slot[1])
+        np.add.at(out, (np.asarray(rows, dtype=np.int64), np.asarray(cols, dtype=np.int64)),
+                  np.asarray(signs, dtype=np.float32))
         norms = np.linalg.norm(out, axis=1, keepdims=True)
         np.divide(out, norms, out=out, where=norms > 0)
         return out

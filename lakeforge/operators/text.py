@@ -70,7 +70,7 @@ def sentences(text: Column) -> Column:
 
 def split_sentences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per sentence: ``(key, sentence_idx, text)``."""
-    return (docs.select(key, F.posexplode(sentences(F.col(text))).alias("sentence_idx", "text"))
+    return (spread(docs.select(key, text)).select(key, F.posexplode(sentences(F.col(text))).alias("sentence_idx", "text"))
             .withColumn("sentence_idx", F.col("sentence_idx").cast("int")))
 
 
@@ -98,7 +98,7 @@ def entities_by_label(docs: DataFrame, patterns: dict[str, str] = MENTION_PATTER
     for label, pattern in patterns.items():
         pairs += [F.lit(label), F.regexp_extract_all(F.col(text), F.lit(pattern), 0)]
     found = F.map_filter(F.create_map(*pairs), lambda k, v: F.size(v) > 0)
-    return docs.select(key, found.alias("entities"))
+    return spread(docs.select(key, text)).select(key, found.alias("entities"))
 
 
 def group_mentions(mentions: DataFrame, key: str = "doc_id") -> DataFrame:
