@@ -23,9 +23,15 @@ def gpu_capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gpu.gpu_capacity_report(table(spark, tables_dir, "gpu_telemetry"))
 
 
-_DEVICES_SQL = r"""
+_DISTINCT_SAMPLES_SQL = """
+s AS (SELECT sample_id, host, ts, raw FROM gpu_telemetry
+      QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at) = 1),"""
+
+_LATEST_SAMPLES_SQL = """
 s AS (SELECT sample_id, host, ts, raw FROM gpu_telemetry
-      QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at) = 1),
+      QUALIFY row_number() OVER (PARTITION BY host ORDER BY ts DESC, sample_id DESC) = 1),"""
+
+_DEVICES_SQL = r"""
 l AS (SELECT sample_id, host, ts, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS gpu_id
       FROM (SELECT *, string_split_regex(regexp_replace(raw, '^\s+|\s+$', '', 'g'), '\r?\n') AS lines FROM s)),
 p AS (SELECT sample_id, host, ts, CAST(gpu_id AS INTEGER) AS gpu_id, line,
@@ -43,13 +49,23 @@ d AS (SELECT sample_id, host, ts, gpu_id,
 """
 
 # Reference SQL (DuckDB): devices per sample.
-PARSE_GPU_TELEMETRY_SQL = "WITH " + _DEVICES_SQL + """
+PARSE_GPU_TELEMETRY_SQL = "WITH " + _DISTINCT_SAMPLES_SQL + _DEVICES_SQL + """
 SELECT sample_id, host, ts, gpu_id, utilization, memory_used, memory_total, available_memory, error FROM d
 """
 
-IDLE_GPU_CAPACITY_SQL = "WITH " + _DEVICES_SQL + """,
+IDLE_GPU_CAPACITY_SQL = "WITH " + _DISTINCT_SAMPLES_SQL + _DEVICES_SQL + """,
 i AS (SELECT sample_id, host, ts,
              coalesce(list_sort(list(gpu_id) FILTER (WHERE error IS NULL AND utilization < 50)), []) AS idle_ids
       FROM d GROUP BY sample_id, host, ts)
 SELECT sample_id, host, ts, idle_ids, CASE WHEN len(idle_ids) >= 2 THEN idle_ids[1:2] END AS allocation FROM i
 """
+
+GPU_CAPACITY_REPORT_SQL = "WITH " + _LATEST_SAMPLES_SQL + _DEVICES_SQL + """,
+c AS (SELECT host, sample_id, ts, CAST(count(*) AS INTEGER) AS devices, CAST(count(error) AS INTEGER) AS error_lines,
+             coalesce(list_sort(list(gpu_id) FILTER (WHERE error IS NULL AND utilization < 50)), []) AS idle_ids,
+             CAST(sum(available_memory) FILTER (WHERE error IS NULL) AS BIGINT) AS available_memory
+      FROM d GROUP BY host, sample_id, ts)
+SELECT host, sample_id, ts, devices, error_lines, idle_ids, available_memory,
+       CASE WHEN len(idle_ids) >= 2 THEN idle_ids[1:2] END AS allocation
+FROM c
+"""

@@ -130,3 +130,30 @@ FROM i WHERE i.InstanceId IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY account_id, region, i.InstanceId
                            ORDER BY fetched_at DESC, page_id DESC, r_pos DESC, i_pos DESC) = 1
 """
+
+RESOURCE_ROWS_SQL = f"""
+SELECT 'ec2' AS service, account_id, region, instance_id AS resource_id, type AS detail, state FROM ({FLATTEN_INSTANCES_SQL})
+UNION ALL SELECT 'rds', account_id, region, db_instance_id, engine, status FROM ({FLATTEN_DATABASES_SQL})
+UNION ALL SELECT 's3', account_id, NULL, bucket_name, NULL, NULL FROM ({FLATTEN_BUCKETS_SQL})
+UNION ALL SELECT 'lambda', account_id, region, function_name, runtime, NULL FROM ({FLATTEN_FUNCTIONS_SQL})
+UNION ALL SELECT 'ecs', account_id, region, cluster_arn, NULL, NULL FROM ({FLATTEN_CONTAINER_CLUSTERS_SQL})
+UNION ALL SELECT 'eks', account_id, region, cluster_name, NULL, NULL FROM ({FLATTEN_KUBERNETES_CLUSTERS_SQL})
+UNION ALL SELECT 'dynamodb', account_id, region, table_name, NULL, NULL FROM ({FLATTEN_KV_TABLES_SQL})
+UNION ALL SELECT 'cloudwatch', account_id, region, alarm_name, NULL, state FROM ({FLATTEN_ALARMS_SQL})
+"""
+
+UNION_RESOURCES_SQL = f"""
+SELECT service, account_id, region, resource_id, detail, state, CAST(NULL AS BIGINT) AS page_id,
+       CAST(NULL AS VARCHAR) AS error
+FROM ({RESOURCE_ROWS_SQL})
+UNION ALL
+SELECT service, account_id, region, NULL, NULL, NULL, page_id, coalesce(error, 'body is not valid JSON')
+FROM inventory_pages WHERE error IS NOT NULL OR body IS NULL OR NOT json_valid(body)
+"""
+
+SERVICE_INVENTORY_SQL = f"""
+SELECT service, account_id, region, count(DISTINCT resource_id) AS resource_count,
+       list_sort(list(DISTINCT resource_id)) AS resource_ids
+FROM ({RESOURCE_ROWS_SQL})
+GROUP BY service, account_id, region
+"""
