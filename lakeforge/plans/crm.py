@@ -197,3 +197,63 @@ SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate FROM
 STORED_QUOTE_SQL = """
 SELECT Id, QuoteNumber, OpportunityId, TotalPrice, Status, ExpirationDate, IsSyncing, LastModifiedDate FROM crm_quote
 """
+
+# Reference SQL (DuckDB): typed Opportunity records of the valid pages.
+_OPPORTUNITY_RECORDS_SQL = """
+WITH p AS (SELECT page_id, fetched_at, query, body FROM crm_pages
+           WHERE object_name = 'Opportunity' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+r AS (SELECT page_id, fetched_at, query, unnest(json_extract(body, '$.records[*]')) AS rec,
+             CAST(generate_subscripts(json_extract(body, '$.records[*]'), 1) - 1 AS INTEGER) AS record_idx FROM p),
+t AS (SELECT page_id, record_idx, fetched_at, query,
+             json_extract_string(rec, '$.Id') AS Id,
+             json_extract_string(rec, '$.Name') AS Name,
+             TRY_CAST(json_extract_string(rec, '$.Amount') AS DOUBLE) AS Amount,
+             json_extract_string(rec, '$.StageName') AS StageName,
+             TRY_CAST(json_extract_string(rec, '$.CloseDate') AS TIMESTAMPTZ) AS CloseDate,
+             json_extract_string(rec, '$.AccountId') AS AccountId,
+             TRY_CAST(json_extract_string(rec, '$.LastModifiedDate') AS TIMESTAMPTZ) AS LastModifiedDate
+      FROM r WHERE json_type(rec) = 'OBJECT')
+"""
+
+INGEST_RECORDS_SQL = _OPPORTUNITY_RECORDS_SQL + """
+SELECT page_id, record_idx, Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate
+FROM t WHERE coalesce(Id, '') <> ''
+"""
+
+UPSERT_SQL = _OPPORTUNITY_RECORDS_SQL + """,
+u AS (SELECT * FROM t WHERE coalesce(Id, '') <> ''
+        AND regexp_matches(query, '(?i)select\\s+.*\\bName\\b.*\\bAmount\\b.*\\bStageName\\b.*\\bCloseDate\\b.*\\bAccountId\\b.*\\s+from\\s')),
+c AS (SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate,
+             0 AS is_change, NULL::TIMESTAMPTZ AS fetched_at, NULL::BIGINT AS page_id, NULL::INTEGER AS record_idx
+      FROM crm_opportunity
+      UNION ALL
+      SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate, 1, fetched_at, page_id, record_idx FROM u)
+SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate FROM c
+QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC NULLS LAST, is_change DESC,
+                                                    fetched_at DESC NULLS LAST, page_id DESC NULLS LAST,
+                                                    record_idx DESC NULLS LAST) = 1
+"""
+
+SYNC_CHANGES_SQL = _OPPORTUNITY_RECORDS_SQL + r""",
+ch AS (SELECT *, list_transform(string_split(regexp_extract(query, '(?i)^\s*select\s+(.*?)\s+from\s', 1), ','),
+                                lambda x: trim(x)) AS carried
+       FROM t WHERE coalesce(Id, '') <> '' AND LastModifiedDate > TIMESTAMPTZ '2026-03-03 00:00:00+00'),
+c AS (SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate,
+             struct_pack(ts := LastModifiedDate, ch := 0, f := TIMESTAMPTZ '1900-01-01 00:00:00+00', p := -1, r := -1) AS o,
+             true AS cn, true AS ca, true AS cs, true AS cc, true AS cacc
+      FROM crm_opportunity
+      UNION ALL
+      SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate,
+             struct_pack(ts := LastModifiedDate, ch := 1, f := fetched_at, p := page_id, r := record_idx),
+             list_contains(carried, 'Name'), list_contains(carried, 'Amount'), list_contains(carried, 'StageName'),
+             list_contains(carried, 'CloseDate'), list_contains(carried, 'AccountId')
+      FROM ch)
+SELECT Id,
+       arg_max_null(Name, o) FILTER (WHERE cn) AS Name,
+       arg_max_null(Amount, o) FILTER (WHERE ca) AS Amount,
+       arg_max_null(StageName, o) FILTER (WHERE cs) AS StageName,
+       arg_max_null(CloseDate, o) FILTER (WHERE cc) AS CloseDate,
+       arg_max_null(AccountId, o) FILTER (WHERE cacc) AS AccountId,
+       max(LastModifiedDate) AS LastModifiedDate
+FROM c GROUP BY Id
+"""

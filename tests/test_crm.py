@@ -67,6 +67,9 @@ def test_null_stage_is_its_own_group(spark):
     (crm_plans.select_fields, crm_plans.SELECT_FIELDS_SQL),
     (crm_plans.write_snapshot, crm_plans.STORED_OPPORTUNITY_SQL),
     (crm_plans.read_table, crm_plans.STORED_QUOTE_SQL),
+    (crm_plans.ingest_records, crm_plans.INGEST_RECORDS_SQL),
+    (crm_plans.upsert, crm_plans.UPSERT_SQL),
+    (crm_plans.sync_changes, crm_plans.SYNC_CHANGES_SQL),
 ])
 def test_jobs_match_reference_sql(spark, sf001, duck001, job, sql):
     assert same_rows(job(spark, sf001).collect(), duck001.execute(sql).fetchall())
