@@ -198,29 +198,68 @@ STORED_QUOTE_SQL = """
 SELECT Id, QuoteNumber, OpportunityId, TotalPrice, Status, ExpirationDate, IsSyncing, LastModifiedDate FROM crm_quote
 """
 
-# Reference SQL (DuckDB): typed Opportunity records of the valid pages.
-_OPPORTUNITY_RECORDS_SQL = """
+# Reference SQL (DuckDB) for ingest, upsert and sync, generated from the object schemas.
+_SQL_TYPES = {"double": "DOUBLE", "timestamp": "TIMESTAMPTZ"}
+
+
+def _typed_sql(name: str, kind: str) -> str:
+    raw = f"json_extract_string(rec, '$.{name}')"
+    if kind == "string":
+        return f"{raw} AS {name}"
+    if kind == "boolean":
+        return f"CASE {raw} WHEN 'true' THEN true WHEN 'false' THEN false END AS {name}"
+    return f"TRY_CAST({raw} AS {_SQL_TYPES[kind]}) AS {name}"
+
+
+def records_sql(object_name: str) -> str:
+    """CTEs ending in ``t``: typed records of the object's valid pages, Id not yet checked."""
+    fields = [("Id", "string"), *crm.OBJECT_FIELDS[object_name], ("LastModifiedDate", "timestamp")]
+    typed = ",\n             ".join(_typed_sql(n, k) for n, k in fields)
+    return f"""
 WITH p AS (SELECT page_id, fetched_at, query, body FROM crm_pages
-           WHERE object_name = 'Opportunity' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+           WHERE object_name = '{object_name}' AND json_valid(body) AND json_type(body) = 'OBJECT'),
 r AS (SELECT page_id, fetched_at, query, unnest(json_extract(body, '$.records[*]')) AS rec,
              CAST(generate_subscripts(json_extract(body, '$.records[*]'), 1) - 1 AS INTEGER) AS record_idx FROM p),
 t AS (SELECT page_id, record_idx, fetched_at, query,
-             json_extract_string(rec, '$.Id') AS Id,
-             json_extract_string(rec, '$.Name') AS Name,
-             TRY_CAST(json_extract_string(rec, '$.Amount') AS DOUBLE) AS Amount,
-             json_extract_string(rec, '$.StageName') AS StageName,
-             TRY_CAST(json_extract_string(rec, '$.CloseDate') AS TIMESTAMPTZ) AS CloseDate,
-             json_extract_string(rec, '$.AccountId') AS AccountId,
-             TRY_CAST(json_extract_string(rec, '$.LastModifiedDate') AS TIMESTAMPTZ) AS LastModifiedDate
+             {typed}
       FROM r WHERE json_type(rec) = 'OBJECT')
 """
 
-INGEST_RECORDS_SQL = _OPPORTUNITY_RECORDS_SQL + """
+
+def sync_sql(object_name: str) -> str:
+    """The field-wise sync of one object's changes into its stored table."""
+    fields = crm.field_names(object_name)
+    table_name = crm.OBJECT_TABLES[object_name]
+    cols = ", ".join(fields)
+    flags_stored = ", ".join(f"true AS c_{f}" for f in fields)
+    flags_change = ", ".join(f"list_contains(carried, '{f}')" for f in fields)
+    picks = ",\n       ".join(f"arg_max_null({f}, o) FILTER (WHERE c_{f}) AS {f}" for f in fields)
+    return records_sql(object_name) + rf""",
+ch AS (SELECT *, list_transform(string_split(regexp_extract(query, '(?i)^\s*select\s+(.*?)\s+from\s', 1), ','),
+                                lambda x: trim(x)) AS carried
+       FROM t WHERE coalesce(Id, '') <> '' AND LastModifiedDate > TIMESTAMPTZ '2026-03-03 00:00:00+00'),
+c AS (SELECT Id, {cols}, LastModifiedDate,
+             struct_pack(ts := LastModifiedDate, ch := 0, f := TIMESTAMPTZ '1900-01-01 00:00:00+00', p := -1, r := -1) AS o,
+             {flags_stored}
+      FROM {table_name}
+      UNION ALL
+      SELECT Id, {cols}, LastModifiedDate,
+             struct_pack(ts := LastModifiedDate, ch := 1, f := fetched_at, p := page_id, r := record_idx),
+             {flags_change}
+      FROM ch)
+SELECT Id,
+       {picks},
+       max(LastModifiedDate) AS LastModifiedDate
+FROM c GROUP BY Id
+"""
+
+
+INGEST_RECORDS_SQL = records_sql("Opportunity") + """
 SELECT page_id, record_idx, Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate
 FROM t WHERE coalesce(Id, '') <> ''
 """
 
-UPSERT_SQL = _OPPORTUNITY_RECORDS_SQL + """,
+UPSERT_SQL = records_sql("Opportunity") + """,
 u AS (SELECT * FROM t WHERE coalesce(Id, '') <> ''
         AND regexp_matches(query, '(?i)select\\s+.*\\bName\\b.*\\bAmount\\b.*\\bStageName\\b.*\\bCloseDate\\b.*\\bAccountId\\b.*\\s+from\\s')),
 c AS (SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate,
@@ -234,26 +273,21 @@ QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC NULLS
                                                     record_idx DESC NULLS LAST) = 1
 """
 
-SYNC_CHANGES_SQL = _OPPORTUNITY_RECORDS_SQL + r""",
-ch AS (SELECT *, list_transform(string_split(regexp_extract(query, '(?i)^\s*select\s+(.*?)\s+from\s', 1), ','),
-                                lambda x: trim(x)) AS carried
-       FROM t WHERE coalesce(Id, '') <> '' AND LastModifiedDate > TIMESTAMPTZ '2026-03-03 00:00:00+00'),
-c AS (SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate,
-             struct_pack(ts := LastModifiedDate, ch := 0, f := TIMESTAMPTZ '1900-01-01 00:00:00+00', p := -1, r := -1) AS o,
-             true AS cn, true AS ca, true AS cs, true AS cc, true AS cacc
-      FROM crm_opportunity
-      UNION ALL
-      SELECT Id, Name, Amount, StageName, CloseDate, AccountId, LastModifiedDate,
-             struct_pack(ts := LastModifiedDate, ch := 1, f := fetched_at, p := page_id, r := record_idx),
-             list_contains(carried, 'Name'), list_contains(carried, 'Amount'), list_contains(carried, 'StageName'),
-             list_contains(carried, 'CloseDate'), list_contains(carried, 'AccountId')
-      FROM ch)
-SELECT Id,
-       arg_max_null(Name, o) FILTER (WHERE cn) AS Name,
-       arg_max_null(Amount, o) FILTER (WHERE ca) AS Amount,
-       arg_max_null(StageName, o) FILTER (WHERE cs) AS StageName,
-       arg_max_null(CloseDate, o) FILTER (WHERE cc) AS CloseDate,
-       arg_max_null(AccountId, o) FILTER (WHERE cacc) AS AccountId,
-       max(LastModifiedDate) AS LastModifiedDate
-FROM c GROUP BY Id
+SYNC_CHANGES_SQL = sync_sql("Opportunity")
+
+SYNC_AND_REPORT_SQL = f"""
+WITH so AS ({sync_sql("Opportunity")}),
+     sq AS ({sync_sql("Quote")}),
+     sr AS ({sync_sql("Order")})
+SELECT o.StageName,
+       count(DISTINCT o.Id) AS total_opportunities,
+       sum(o.Amount) AS total_opportunity_amount,
+       count(DISTINCT q.Id) AS total_quotes,
+       sum(q.TotalPrice) AS total_quote_value,
+       count(DISTINCT r.Id) AS total_orders,
+       sum(r.TotalAmount) AS total_order_revenue
+FROM so o
+LEFT JOIN sq q ON q.OpportunityId = o.Id
+LEFT JOIN sr r ON r.OpportunityId = o.Id
+GROUP BY o.StageName
 """
