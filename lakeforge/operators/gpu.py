@@ -101,3 +101,25 @@ def capacity(latest: DataFrame, need: int = NEED) -> DataFrame:
 def gpu_capacity_report(samples: DataFrame, need: int = NEED) -> DataFrame:
     """Each host's current capacity from its latest sample."""
     return capacity(latest_samples(samples), need)
+
+
+def hourly_utilization(samples: DataFrame) -> DataFrame:
+    """Per host and hour: samples, readable device readings, mean utilization and idle readings.
+
+    Resent samples count once.  Each sample is reduced to its readable-device
+    totals inside the row (no explode), then hours are aggregated with a
+    partial (map-side) aggregation, so a host with a large share of the
+    samples is combined before the shuffle.
+    """
+    devices = device_lines(F.col("raw"))
+    readable = F.filter(devices, lambda d: d.error.isNull())
+    util_sum = F.aggregate(readable, F.lit(0).cast("bigint"), lambda acc, d: acc + d.utilization.cast("bigint"))
+    idle = F.size(F.filter(readable, lambda d: d.utilization < IDLE_BELOW))
+    per_sample = distinct_samples(samples).select(
+        "host", F.date_trunc("hour", "ts").alias("hour"), F.size(readable).alias("n"), util_sum.alias("u"),
+        idle.alias("idle"))
+    return (per_sample.groupBy("host", "hour")
+            .agg(F.count(F.lit(1)).alias("samples"), F.sum("n").alias("readings"),
+                 F.try_divide(F.sum("u"), F.sum("n")).alias("mean_utilization"), F.sum("idle").alias("idle_readings"))
+            .select("host", "hour", "samples", F.col("readings").cast("bigint"), "mean_utilization",
+                    F.col("idle_readings").cast("bigint")))

@@ -69,3 +69,17 @@ SELECT host, sample_id, ts, devices, error_lines, idle_ids, available_memory,
        CASE WHEN len(idle_ids) >= 2 THEN idle_ids[1:2] END AS allocation
 FROM c
 """
+
+
+def gpu_utilization_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour: mean utilization over readable devices and idle device readings."""
+    return gpu.hourly_utilization(table(spark, tables_dir, "gpu_telemetry"))
+
+
+GPU_UTILIZATION_HOURLY_SQL = "WITH " + _DISTINCT_SAMPLES_SQL + _DEVICES_SQL + """
+SELECT host, date_trunc('hour', ts) AS hour, count(DISTINCT sample_id) AS samples,
+       count(*) FILTER (WHERE error IS NULL) AS readings,
+       sum(utilization) FILTER (WHERE error IS NULL) / nullif(count(*) FILTER (WHERE error IS NULL), 0) AS mean_utilization,
+       count(*) FILTER (WHERE error IS NULL AND utilization < 50) AS idle_readings
+FROM d GROUP BY host, date_trunc('hour', ts)
+"""

@@ -28,6 +28,7 @@ PAGE_SCHEMA = ("page_id bigint, account_id string, service string, region string
     (gpu_plans.parse_gpu_telemetry, gpu_plans.PARSE_GPU_TELEMETRY_SQL),
     (gpu_plans.idle_gpu_capacity, gpu_plans.IDLE_GPU_CAPACITY_SQL),
     (gpu_plans.gpu_capacity_report, gpu_plans.GPU_CAPACITY_REPORT_SQL),
+    (gpu_plans.gpu_utilization_hourly, gpu_plans.GPU_UTILIZATION_HOURLY_SQL),
     (inv_plans.union_resources, inv_plans.UNION_RESOURCES_SQL),
     (inv_plans.service_inventory, inv_plans.SERVICE_INVENTORY_SQL),
     (inv_plans.discover_services, inv_plans.RESOURCE_ROWS_SQL),
