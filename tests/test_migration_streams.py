@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lakeforge.operators import gpu, merge, migration
+from lakeforge.operators import gpu, migration
 from lakeforge.plans import crm as crm_plans
 from lakeforge.plans import migration as migration_plans
 from lakeforge.session import run_dir
@@ -91,9 +91,9 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     first = sorted(map(repr, sync.table("Opportunity").collect()))
     sync.apply(pages, 0)
     assert sorted(map(repr, sync.table("Opportunity").collect())) == first
-    fields = crm.field_names("Opportunity")
-    state = merge.state_values(sync._previous("Opportunity", sync.commits.latest()), "Id", fields)
-    assert sorted(map(repr, state.collect())) == first
+    sync.apply(pages, 1)
+    assert sorted(map(repr, sync.table("Opportunity").collect())) == first
+    assert first == sorted(map(repr, crm_plans.sync_changes(spark, sf001).collect()))
 
 
 def test_gpu_stream_with_restart_equals_report(spark, sf001, tmp_path):
