@@ -86,3 +86,36 @@ def test_single_request_shares_id_and_time(spark, sf001):
     assert len({r.request_id for r in rows}) == 1 and len({r.processed_at for r in rows}) == 1
     with pytest.raises(ValueError):
         metrics.parse_time_range("2026-01-02T00:00:00Z/2026-01-01T00:00:00Z")
+
+
+def test_batch_answers_equal_single_requests(spark, sf001):
+    responses = {r.req_id: r for r in metric_plans.serve_metrics_requests(spark, sf001).collect()}
+    requests = spark.read.parquet(f"{sf001}/metric_requests.parquet").collect()
+    checked = 0
+    for req in requests:
+        response = responses[req.req_id]
+        if response.status != "ok":
+            assert response.results is None and response.error
+            continue
+        dims = json.loads(req.dimensions) if req.dimensions else {}
+        single = metrics.MetricsRequest(req.dataset_id, list(req.metrics), dims, req.time_range)
+        rows = metrics.answer_request(spark.read.parquet(f"{sf001}/{req.dataset_id}.parquet"), single).collect()
+        want = []
+        for row in rows:
+            obj = {k: row[k] for k in dims}
+            for m in dict.fromkeys(req.metrics):
+                value = row[metrics.metric_alias(m)]
+                obj[m] = float(value) if isinstance(value, float) else value
+            want.append(obj)
+        if not dims and not want:
+            want = [{m: 0 if m == "count" or m.startswith("count_distinct:") else None for m in req.metrics}]
+        got = json.loads(response.results)
+        assert _canonical(got) == _canonical(want), req.req_id
+        checked += 1
+    assert checked > 0
+
+
+def _canonical(objects):
+    """Order-free, rounding-tolerant form of a list of result objects."""
+    rounded = [{k: (round(v, 6) if isinstance(v, float) else v) for k, v in o.items()} for o in objects]
+    return sorted(json.dumps(o, sort_keys=True, default=str) for o in rounded)
