@@ -105,3 +105,30 @@ def test_gpu_stream_with_restart_equals_report(spark, sf001, tmp_path):
     streamed = stream.report()
     batch = gpu.gpu_capacity_report(spark.read.parquet(f"{sf001}/gpu_telemetry.parquet"))
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_incremental_index_restart_has_no_duplicates(spark, sf0001, tmp_path):
+    from lakeforge.operators import embedding, text, vectors
+    from lakeforge.streaming.vectors import IncrementalIndex
+
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    staged = str(tmp_path / "docs")
+    docs.repartition(4, "doc_id").write.parquet(staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for name in files[:2]:
+        os.link(os.path.join(staged, name), incoming / name)
+    centroids = vectors.fit_centroids(embedding.embed(text.chunk_recursive(docs)), nlist=8)
+    out = run_dir(spark, "test-incremental")
+    IncrementalIndex(spark, centroids, out).run(str(incoming), f"{out}/checkpoint", max_files_per_trigger=1)
+    for name in files[2:]:
+        os.link(os.path.join(staged, name), incoming / name)
+    index = IncrementalIndex(spark, centroids, out)
+    index.run(str(incoming), f"{out}/checkpoint", max_files_per_trigger=1)
+    index.apply(spark.read.parquet(os.path.join(staged, files[0])), 0)
+    stored = index.collection()
+    keys = stored.select("doc_id", "chunk_idx")
+    assert keys.count() == keys.distinct().count()
+    want = {(r.doc_id, r.chunk_idx): r.text for r in text.chunk_recursive(docs).collect()}
+    assert {(r.doc_id, r.chunk_idx): r.text for r in stored.collect()} == want
