@@ -126,9 +126,19 @@ def test_incremental_index_restart_has_no_duplicates(spark, sf0001, tmp_path):
         os.link(os.path.join(staged, name), incoming / name)
     index = IncrementalIndex(spark, centroids, out)
     index.run(str(incoming), f"{out}/checkpoint", max_files_per_trigger=1)
-    index.apply(spark.read.parquet(os.path.join(staged, files[0])), 0)
-    stored = index.collection()
-    keys = stored.select("doc_id", "chunk_idx")
-    assert keys.count() == keys.distinct().count()
     want = {(r.doc_id, r.chunk_idx): r.text for r in text.chunk_recursive(docs).collect()}
-    assert {(r.doc_id, r.chunk_idx): r.text for r in stored.collect()} == want
+
+    def check(collection):
+        keys = collection.select("doc_id", "chunk_idx")
+        assert keys.count() == keys.distinct().count()
+        assert {(r.doc_id, r.chunk_idx): r.text for r in collection.collect()} == want
+
+    check(index.collection())
+    # A replayed batch (same id, same data) and documents sent again in a later batch add nothing.
+    manual = IncrementalIndex(spark, centroids, run_dir(spark, "test-incremental-replay"))
+    first, rest = docs.where("doc_id % 2 = 0"), docs.where("doc_id % 2 = 1")
+    manual.apply(first, 0)
+    manual.apply(rest, 1)
+    manual.apply(rest, 1)
+    manual.apply(first, 2)
+    check(manual.collection())
