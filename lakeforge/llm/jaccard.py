@@ -33,6 +33,7 @@ from lakeforge.session import materialize, run_dir, ship_package, table
 LARGEST_LIGHT = 40
 BLOCK_SETS = 1024
 HUB_SETS = 32
+FILTER_SLOTS = 1 << 18
 LISTING_COST = 4
 
 
@@ -194,6 +195,20 @@ def _member_sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa
                 "shingles": pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values.view(np.int64))})
 
 
+def _texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """``documents`` joined to ``members`` by ``doc_id``, shuffling few texts that have no member.
+
+    A broadcast bitmap of FILTER_SLOTS longs drops most other texts before the
+    join.  Its size is fixed; with very many members it only drops fewer.
+    """
+    mark = F.xxhash64("doc_id")
+    slot, bit = F.pmod(mark, F.lit(FILTER_SLOTS)), F.expr("shiftleft(1L, int(xxhash64(doc_id) >> 32 & 63))")
+    filled = members.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits"))
+    near = documents.select("doc_id", "text", slot.alias("slot")).join(F.broadcast(filled), "slot") \
+        .where(bit.bitwiseAND(F.col("bits")) != 0)
+    return near.select("doc_id", "text").join(members, "doc_id")
+
+
 def heavy_links(documents: DataFrame, sets: DataFrame, families: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Links within families, as stars.
 
@@ -203,40 +218,40 @@ def heavy_links(documents: DataFrame, sets: DataFrame, families: DataFrame, n_wo
     """
     spark = documents.sparkSession
     root = run_dir(spark, "overlaps")
-    members = families.join(sets.select("set_id", F.col("doc_id").alias("member_doc")), "set_id")
-    texts = documents.select("doc_id", "text").join(
-        members, F.col("doc_id") == F.col("member_doc")).select("set_id", "family", "text")
-    held = materialize(texts.mapInArrow(lambda b: _member_sets(b, n_words),
-                                        "set_id long, family long, shingles array<long>"), f"{root}/sets")
     sizes = families.groupBy("family").agg(F.count("*").alias("members")).withColumn(
         "blocks", F.ceil(F.col("members") / BLOCK_SETS))
+    members = materialize(families.join(sizes, "family").join(sets.select("set_id", "doc_id"), "set_id"),
+                          f"{root}/members")
+
+    def held(some: DataFrame) -> DataFrame:
+        texts = _texts_of(documents, some.select("doc_id", "set_id", "family"))
+        return texts.mapInArrow(lambda b: _member_sets(b, n_words), "set_id long, family long, shingles array<long>")
+
     place = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     hub = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("members")) < HUB_SETS
-    placed = held.join(sizes, "family")
-    blocks = placed.withColumn("block", F.explode(
-        F.when(hub & (F.col("blocks") > 1), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(place))))
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     link = lambda t: count_links(t, percent)
+    blocks = held(members).join(members.select("set_id", "members", "blocks"), "set_id").withColumn(
+        "block", F.explode(F.when(hub & (F.col("blocks") > 1), every_block).otherwise(F.array(place))))
     first = materialize(blocks.groupBy("family", "block").applyInArrow(link, "a long, b long"), f"{root}/first")
 
-    large = placed.where("blocks > 1")
+    large = members.where("blocks > 1")
     if large.limit(1).count() == 0:
         return first
     parts = connected_components(first).withColumnRenamed("node", "set_id")
     large = large.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     largest = (large.groupBy("family", "component").count().groupBy("family")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    large = materialize(large.join(largest, "family"), f"{root}/large")
-    outside = large.where("component <> largest")
-    spans = outside.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("spans"))
-    every = large.join(spans, "family")
+    large = large.join(largest, "family").withColumn("outside", F.expr("component <> largest"))
+    spans = large.where("outside").groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("spans"))
+    large = materialize(large.join(spans, "family"), f"{root}/large")
+    every = held(large).join(large.select("set_id", "blocks", "spans", "outside"), "set_id")
     span = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("spans"))
-    apart = every.where("component <> largest").withColumn("span", span).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    against = every.withColumn("block", place).withColumn(
-        "span", F.explode(F.sequence(F.lit(0).cast("long"), F.col("spans") - 1)))
-    columns = ["family", "span", "block", "set_id", "shingles"]
-    rest = apart.select(columns).unionByName(against.select(columns)) \
-        .groupBy("family", "span", "block").applyInArrow(link, "a long, b long")
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("spans") - 1), lambda s: F.struct(s.alias("span"), place.alias("block")))
+    own = F.transform(every_block, lambda b: F.struct(span.alias("span"), b.alias("block")))
+    rest = every.select("family", "set_id", "shingles",
+                        F.explode(F.when(F.col("outside"), F.concat(cells, own)).otherwise(cells)).alias("cell")) \
+        .groupBy("family", "cell").applyInArrow(link, "a long, b long")
     return first.unionByName(rest)
 
 
@@ -253,12 +268,14 @@ def jaccard_components(documents: DataFrame, n_words: int = 5, percent: int = 80
     ship_package(spark)
     root = run_dir(spark, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = materialize(documents.mapInArrow(
+    hashed = documents.mapInArrow(
         lambda b: _set_rows(b, n_words, percent),
-        "doc_id long, n_shingles long, set_id long, sample array<long>, whole array<long>"), f"{root}/sets")
-    full = rows.where("doc_id is not null and n_shingles > 0")
+        "doc_id long, n_shingles long, set_id long, sample array<long>, whole array<long>")
+    rows = materialize(hashed.select("doc_id", "n_shingles", "set_id"), f"{root}/rows")
+    linkable = "doc_id is not null and n_shingles > 0"
+    full = rows.where(linkable)
     smallest = -(-percent // (100 - percent)) if percent < 100 else 1
-    sets = full.where(F.col("n_shingles") >= smallest).groupBy("set_id").agg(
+    sets = hashed.where(linkable).where(F.col("n_shingles") >= smallest).groupBy("set_id").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "sample", "whole"), "doc_id").alias("s")).select("set_id", "s.*")
     sets = materialize(sets, f"{root}/distinct")
     counts = sets.where(F.col("n_shingles") <= LARGEST_LIGHT * 2).groupBy("n_shingles").count().collect()
