@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 LEARNED_TEXTS = 250
 #: Characters that neither compose, nor change length in lower case, nor divide words in one library only.
 _PLAIN = re.compile("[\t-\r\x20-\x84\x86-įı-ɏ]*")
