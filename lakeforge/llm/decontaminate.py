@@ -2,9 +2,8 @@
 
 Texts become templates: numbers, units after numbers and names within a
 sentence turn into typed placeholders, other words are folded to lower case
-and punctuation goes.  Windows of template words are joined by hash.  Where a
-window has placeholders, the values that fill them must map one to one
-between item and document.
+and punctuation goes.  Windows of template words are joined by hash.  Where a window has placeholders,
+the values that fill them must map one to one between item and document.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ BROADCAST_WINDOWS = 2_000_000
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml l gal s sec min h hr hrs hours days weeks months years "
          "mph kmh usd eur gbp dollars euros pounds percent kb mb gb tb hz khz mhz ghz v w kw kwh").replace(" ", "|")
-NAMES = r"(?<=[\p{Ll}\p{N},;:]\x20)\p{Lu}[\p{L}]*"
+NAMES = r"\p{Lu}(?<=[\p{Ll}\p{N},;:]\x20\p{Lu})\p{L}*"
 NUMBERS = r"\p{N}+(?:[.,]\p{N}+)*"
 SLOTS = f"{NAMES}|{NUMBERS}|(?i)(?<=\\p{{N}}\\x20?)(?:{UNITS})(?![\\p{{L}}\\p{{N}}])"
-GAPS = f"[^\\p{{L}}{NAME}-{UNIT}]+"
+GAPS = f"[^a-z\\p{{L}}{NAME}-{UNIT}]+"
 
 
 def template(text: Column) -> Column:
@@ -41,10 +40,9 @@ def template(text: Column) -> Column:
 
 
 def windows(words: Column, length: int) -> Column:
-    """Hash and position (from 1) of every run of ``length`` words."""
-    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
-    hashed = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))
-    return F.when(F.size(words) >= length, hashed)
+    """The hash of every run of ``length`` words."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+    return F.when(F.size(words) >= length, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length))))
 
 
 def _placeholders(words: Column) -> Column:
@@ -70,6 +68,14 @@ def item_windows(items: DataFrame) -> DataFrame:
         slots(F.col("text"), F.col("words"), F.col("item_at"), F.col("length")).alias("item_slots"))
 
 
+def _same_slots(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """``hits`` whose placeholders stand for values that map one to one between item and document."""
+    texts = texts.dropDuplicates(["text_key"]).withColumn("words", template(F.col("text")))
+    filled = hits.join(texts, "text_key").withColumn("doc_slots", slots(F.col("text"), F.col("words"), F.col("at") + 1, F.col("length")))
+    pairs = F.size(F.array_distinct(F.arrays_zip("item_slots", "doc_slots")))
+    return filled.where((pairs == F.size(F.array_distinct("item_slots"))) & (pairs == F.size(F.array_distinct("doc_slots"))))
+
+
 def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Benchmark items found in documents, one row per document and item.
 
@@ -82,21 +88,21 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     wanted = materialize(item_windows(items), f"{run_dir(spark, 'benchmark')}/windows")
     lengths = [r["length"] for r in wanted.select("length").distinct().collect()]
     small = wanted.count() <= BROADCAST_WINDOWS
+    key = F.xxhash64("doc_id", "text").alias("text_key")
     hits = None
     for length in lengths or [WINDOW_WORDS]:
-        side = wanted.where(F.col("length") == length).drop("length")
-        words = documents.select("doc_id", "text", template(F.col("text")).alias("words"))
-        runs = words.select("doc_id", "text", "words", F.posexplode(windows(F.col("words"), length)).alias("at", "window"))
-        found = runs.join(F.broadcast(side) if small else side, "window").select(
-            "doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "item_id", "item_at", "item_slots",
-            F.when(F.col("item_slots").isNotNull(), slots(F.col("text"), F.col("words"), F.col("at") + 1, F.lit(length)))
-            .alias("doc_slots"))
+        side = wanted.where(F.col("length") == length)
+        # Narrow rows: every window is a row until the join.
+        words = documents.select("doc_id", key, template(F.col("text")).alias("words"))
+        runs = words.select("doc_id", "text_key", F.posexplode(windows(F.col("words"), length)).alias("at", "window"))
+        found = runs.join(F.broadcast(side) if small else side, "window")
         hits = found if hits is None else hits.unionByName(found)
-    pairs = F.size(F.array_distinct(F.arrays_zip("item_slots", "doc_slots")))
-    consistent = F.col("item_slots").isNull() | (
-        (pairs == F.size(F.array_distinct("item_slots"))) & (pairs == F.size(F.array_distinct("doc_slots"))))
+    columns = ["doc_id", "text_key", "item_id", "item_at"]
+    matches = hits.where("item_slots is null").select(columns)
+    if wanted.where("item_slots is not null").limit(1).count():
+        matches = matches.unionByName(_same_slots(hits.where("item_slots is not null"), documents.select(key, "text")).select(columns))
     total = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
-    return (hits.where(consistent).groupBy("doc_id", "text_key", "item_id").agg(F.countDistinct("item_at").alias("n_windows"))
+    return (matches.groupBy("doc_id", "text_key", "item_id").agg(F.countDistinct("item_at").alias("n_windows"))
             .join(total, "item_id").where(F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "total"))
             .select("doc_id", "text_key", "item_id", "n_windows", (F.col("n_windows") / F.col("total")).alias("share")))
 

@@ -23,7 +23,8 @@ from lakeforge.llm.words import row_chunks, segment_sums, text_buffer
 from lakeforge.session import ship_package, table
 
 #: The most labelled texts per language that the statistics are taken from.
-TRAINING_TEXTS = 1500
+#: Up to 1000, Spark keeps only so many of each partition before it shuffles them.
+TRAINING_TEXTS = 1000
 #: The most different bytes told apart; rarer ones share a code.
 CODES = 128
 
@@ -90,6 +91,8 @@ def fit(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Model:
 
 def _code_lengths(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Model:
     languages = sorted(set(lang))
+    if not languages:
+        return Model([], *np.zeros((4, 0)))
     each = np.bincount(gram & 255, n, 256)
     common = np.argsort(-each, kind="stable")[:CODES - 1]
     common = common[each[common] > 0]
