@@ -19,8 +19,10 @@ CHUNK_BYTES = 1 << 21
 CHUNK_ROWS = 60_000
 SHINGLE_BITS = 48
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character that is neither letter nor digit.
+SPACES_AND_MARKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -92,13 +94,13 @@ def row_chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def hashed_words(texts: pa.Array) -> Iterator[Words]:
-    """64-bit hashes of every word of a string column, in order."""
+def hashed_words(texts: pa.Array, between: np.ndarray = SPACES) -> Iterator[Words]:
+    """64-bit hashes of every word of a string column, in order; ``between`` marks the bytes that part words."""
     data, offsets = text_buffer(texts)
     for first, last in row_chunks(offsets):
         part = data[offsets[first]:offsets[last]]
         bounds = offsets[first:last + 1] - offsets[first]
-        word = ~_SPACE[part]
+        word = ~between[part]
         breaks = np.zeros(len(part) + 1, dtype=bool)
         breaks[bounds] = True
         before = np.ones(len(part), dtype=bool)
