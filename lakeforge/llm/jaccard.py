@@ -35,6 +35,7 @@ BLOCK_SETS = 1024
 HUB_SETS = 32
 FILTER_SLOTS = 1 << 18
 LISTING_COST = 4
+LIST_ROUNDS = 3
 
 
 def lacking(n, percent: int):
@@ -64,9 +65,10 @@ def _set_rows(batches: Iterator[pa.RecordBatch], n_words: int, percent: int) ->
     """Per document: set size, fingerprint, a sample of its shingles and, for light or thin sets, all of them.
 
     The sample is the same part of the shingle universe for every set.  A set
-    whose sample is too small to be sure of a shingle in common is thin.
+    whose sample is too small to be sure of a shingle in common is thin.  Short
+    shingles coincide more often in unrelated texts, so more of them are sampled.
     """
-    universe = np.uint64((1 << SHINGLE_BITS) * min(100, (100 - percent) * 8 // 5) // 100)
+    universe = np.uint64((1 << SHINGLE_BITS) * min(100, (100 - percent) * (25 if n_words < 4 else 16) // 10) // 100)
     for batch in batches:
         for sets in shingle_sets(batch.column("text"), n_words):
             n = np.diff(sets.offsets)
@@ -134,14 +136,17 @@ def heavy_families(sets: DataFrame, percent: int) -> DataFrame:
     postings = listed.select("set_id", "allowed", F.size("s.shingles").alias("held"),
                              F.explode("s.shingles").alias("shingle"), F.col("s.space").alias("space")) \
         .withColumn("shingle", F.col("shingle") + F.col("space") * F.lit(1 << SHINGLE_BITS)).drop("space")
-    frequent = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = (postings.join(frequent, "shingle")
-              .groupBy("set_id", "allowed", "held", F.expr(f"shingle >> {SHINGLE_BITS}").alias("space"))
-              .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("s"))
-              .withColumn("open", F.expr("allowed + 1 - (held - size(s))")).where("open > 0")
-              .select("set_id", F.explode(F.expr("slice(s, 1, int(open))")).alias("s"))
-              .select("set_id", F.col("s.shingle").alias("shingle")))
-    shared = materialize(shared, f"{run_dir(sets.sparkSession, 'lists')}/open")
+    root = run_dir(sets.sparkSession, "lists")
+    for step in range(LIST_ROUNDS):
+        # A set with too many shingles of its own has no partner; without it, others may have none either.
+        frequent = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+        held = (postings.join(frequent, "shingle")
+                .groupBy("set_id", "allowed", "held", F.expr(f"shingle >> {SHINGLE_BITS}").alias("space"))
+                .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("s"))
+                .withColumn("open", F.expr("allowed + 1 - (held - size(s))")).where("open > 0"))
+        held = materialize(held.select("set_id", "allowed", "held", "open", F.col("s.shingle").alias("shingles")), f"{root}/{step}")
+        postings = held.select("set_id", "allowed", "held", F.explode("shingles").alias("shingle"))
+    shared = held.select("set_id", F.explode(F.expr("slice(shingles, 1, int(open))")).alias("shingle"))
     centre = shared.groupBy("shingle").agg(F.min("set_id").alias("b"))
     edges = shared.join(centre, "shingle").select(F.col("set_id").alias("a"), "b")
     found = connected_components(edges)
