@@ -229,7 +229,7 @@ class HeuristicChunker:
                     word = tokens[i][0]
                     if word.lower() in dets and i + 1 < len(tokens):
                         j = i + 1
-                        while j + 1 < len(tokens) and tokens[j + 1][0].lower() not in dets | preps and j - i < 3:
+                        while j + 1 < len(tokens) and tokens[j + 1][0].lower() not in dets | preps:
                             j += 1
                         start, end = tokens[i][1], tokens[j][1] + len(tokens[j][0])
                         prev = tokens[i - 1][0].lower() if i > 0 else ""

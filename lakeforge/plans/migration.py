@@ -92,7 +92,7 @@ def migrate_tables(spark: SparkSession, tables_dir: str, names: list[str] | None
         try:
             report.append(migrate_one(spark, table(spark, tables_dir, table_name), table_name, staging, warehouse))
         except Exception as exc:
-            report.append((table_name, None, None, False, None, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            report.append((table_name, None, None, False, None, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
