@@ -1,11 +1,11 @@
 """Cloud resource inventory from landed listing responses.
 
 A landed page is ``(page_id, account_id, service, region, page_no,
-fetched_at, body, error)``.  Each service's listing shape is parsed with a
-fixed schema by ``from_json`` on the executors, exploded to one row per
-resource and deduplicated, so listings of any number of accounts, regions
-and continuation pages are one plan.  Failed pages and bodies that are not
-valid JSON become error rows; discovery never stops on them.
+fetched_at, body, error)``.  Bodies are parsed as variants, so a field of an
+unexpected type gives NULL and costs no other resource of its page.  One scan
+lists the resources of all services, whatever the number of accounts, regions
+and continuation pages.  Failed pages and bodies that are not valid JSON
+become error rows; discovery never stops on them.
 """
 
 from __future__ import annotations
@@ -15,160 +15,126 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAGE_COLUMNS = ["page_id", "account_id", "service", "region", "page_no", "fetched_at"]
 RESOURCE_COLUMNS = ["service", "account_id", "region", "resource_id", "detail", "state"]
 
 
 @dataclass(frozen=True)
 class Listing:
-    """How one service lists its resources."""
+    """How one service lists its resources; each output column is ``(name, path in an entry)``."""
 
-    service: str
-    schema: str          # from_json schema of the body
-    id_column: str       # output name of the resource id
-    detail: str | None = None   # output name of the detail column
-    state: str | None = None    # output name of the state column
+    array: str                              # key of the list of entries
+    id: tuple[str, str]
+    detail: tuple[str, str] | None = None
+    state: tuple[str, str] | None = None
+    inner: str | None = None                # key of the list inside each entry that holds the resources
     regional: bool = True
 
+    def entries(self) -> str:
+        """SQL for the resources of a parsed body, as an array of ``(id, detail, state)``."""
+        items = f"try_variant_get(parsed, '$.{self.array}', 'array<variant>')"
+        if self.inner:
+            inner = f"try_variant_get(o, '$.{self.inner}', 'array<variant>')"
+            items = f"flatten(transform({items}, o -> coalesce({inner}, cast(array() as array<variant>))))"
+        fields = ", ".join(f"{self._field(column)} as {name}" for name, column in
+                           (("id", self.id), ("detail", self.detail), ("state", self.state)))
+        return f"transform({items}, e -> struct({fields}))"
 
-LISTINGS = {
-    "ec2": Listing("ec2", "struct<Reservations: array<struct<Instances: array<struct<InstanceId: string, "
-                          "InstanceType: string, State: struct<Name: string>>>>>>",
-                   "instance_id", "type", "state"),
-    "rds": Listing("rds", "struct<DBInstances: array<struct<DBInstanceIdentifier: string, Engine: string, "
-                          "DBInstanceStatus: string>>>", "db_instance_id", "engine", "status"),
-    "s3": Listing("s3", "struct<Buckets: array<struct<Name: string>>>", "bucket_name", regional=False),
-    "lambda": Listing("lambda", "struct<Functions: array<struct<FunctionName: string, Runtime: string>>>",
-                      "function_name", "runtime"),
-    "ecs": Listing("ecs", "struct<clusterArns: array<string>>", "cluster_arn"),
-    "eks": Listing("eks", "struct<clusters: array<string>>", "cluster_name"),
-    "dynamodb": Listing("dynamodb", "struct<TableNames: array<string>>", "table_name"),
-    "cloudwatch": Listing("cloudwatch", "struct<MetricAlarms: array<struct<AlarmName: string, StateValue: string>>>",
-                          "alarm_name", state="state"),
-}
-
+    @staticmethod
+    def _field(column: tuple[str, str] | None) -> str:
+        return f"try_variant_get(e, '{column[1]}', 'string')" if column else "cast(null as string)"
 
-def _parse(pages: DataFrame, schema: str) -> DataFrame:
-    with_corrupt = schema[:-1] + ", _corrupt_record: string>"
-    parsed = F.from_json("body", with_corrupt, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return (pages.withColumn("_p", parsed)
-            .withColumn("valid", F.col("error").isNull() & F.col("body").isNotNull()
-                        & F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()))
 
-
-def _listed_pages(pages: DataFrame, listing: Listing) -> DataFrame:
-    return _parse(pages.where(F.col("service") == listing.service), listing.schema).where("valid")
+LISTINGS = {
+    "ec2": Listing("Reservations", ("instance_id", "$.InstanceId"), ("type", "$.InstanceType"),
+                   ("state", "$.State.Name"), inner="Instances"),
+    "rds": Listing("DBInstances", ("db_instance_id", "$.DBInstanceIdentifier"), ("engine", "$.Engine"),
+                   ("status", "$.DBInstanceStatus")),
+    "s3": Listing("Buckets", ("bucket_name", "$.Name"), regional=False),
+    "lambda": Listing("Functions", ("function_name", "$.FunctionName"), ("runtime", "$.Runtime")),
+    "ecs": Listing("clusterArns", ("cluster_arn", "$")),
+    "eks": Listing("clusters", ("cluster_name", "$")),
+    "dynamodb": Listing("TableNames", ("table_name", "$")),
+    "cloudwatch": Listing("MetricAlarms", ("alarm_name", "$.AlarmName"), state=("state", "$.StateValue")),
+}
 
 
-def _latest_per_id(rows: DataFrame, id_column: str, values: list[str]) -> DataFrame:
-    """One row per (account, region, id): the values of the latest page, then the last occurrence."""
-    ordering = F.struct("fetched_at", "page_id", "pos")
-    keys = ["account_id", "region", id_column]
-    return (rows.where(F.col(id_column).isNotNull())
-            .groupBy(*keys).agg(F.max_by(F.struct(*values), ordering).alias("_v"))
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+def resource_rows(pages: DataFrame) -> DataFrame:
+    """Every service's resources in one shape (``RESOURCE_COLUMNS``).
+
+    One row per service, account, region and id, with the values of the latest
+    page, then the greatest page id, then the last occurrence.  Global listings
+    have no region.
+    """
+    entries, region = F.lit(None), F.col("region")
+    for service, listing in LISTINGS.items():
+        entries = F.when(F.col("service") == service, F.expr(listing.entries())).otherwise(entries)
+        if not listing.regional:
+            region = F.when(F.col("service") != service, region)
+    listed = (pages.where(F.col("error").isNull()).withColumn("parsed", F.try_parse_json("body"))
+              .select("service", "account_id", region.alias("region"), "fetched_at", "page_id",
+                      F.posexplode(entries).alias("pos", "r"))
+              .where("r.id is not null"))
+    return (listed.groupBy("service", "account_id", "region", F.col("r.id").alias("resource_id"))
+            .agg(F.max_by("r", F.struct("fetched_at", "page_id", "pos")).alias("r"))
+            .select("service", "account_id", "region", "resource_id", "r.detail", "r.state"))
+
+
+def _flatten(pages: DataFrame, service: str) -> DataFrame:
+    """The resources of one service under that service's own column names."""
+    listing = LISTINGS[service]
+    names = {"resource_id": listing.id, "detail": listing.detail, "state": listing.state}
+    return resource_rows(pages.where(F.col("service") == service)).select(
+        "account_id", *(["region"] if listing.regional else []),
+        *[F.col(column).alias(name[0]) for column, name in names.items() if name])
 
 
 def flatten_instances(pages: DataFrame) -> DataFrame:
     """``Reservations[].Instances[]`` to ``(account_id, region, instance_id, type, state)``."""
-    rows = (_listed_pages(pages, LISTINGS["ec2"])
-            .select(*PAGE_COLUMNS, F.posexplode("_p.Reservations").alias("r_pos", "r"))
-            .select(*PAGE_COLUMNS, "r_pos", F.posexplode("r.Instances").alias("i_pos", "i"))
-            .select(*PAGE_COLUMNS, F.struct("r_pos", "i_pos").alias("pos"),
-                    F.col("i.InstanceId").alias("instance_id"), F.col("i.InstanceType").alias("type"),
-                    F.col("i.State.Name").alias("state")))
-    return _latest_per_id(rows, "instance_id", ["type", "state"])
-
-
-def _flatten_structs(pages: DataFrame, listing: Listing, array: str, fields: dict[str, str]) -> DataFrame:
-    rows = (_listed_pages(pages, listing)
-            .select(*PAGE_COLUMNS, F.posexplode(f"_p.{array}").alias("pos", "e"))
-            .select(*PAGE_COLUMNS, "pos", *[F.col(f"e.{src}").alias(dst) for dst, src in fields.items()]))
-    return rows
+    return _flatten(pages, "ec2")
 
 
 def flatten_databases(pages: DataFrame) -> DataFrame:
     """``DBInstances[]`` to ``(account_id, region, db_instance_id, engine, status)``."""
-    rows = _flatten_structs(pages, LISTINGS["rds"], "DBInstances", {
-        "db_instance_id": "DBInstanceIdentifier", "engine": "Engine", "status": "DBInstanceStatus"})
-    return _latest_per_id(rows, "db_instance_id", ["engine", "status"])
+    return _flatten(pages, "rds")
 
 
 def flatten_functions(pages: DataFrame) -> DataFrame:
     """``Functions[]`` to ``(account_id, region, function_name, runtime)``; no runtime gives NULL."""
-    rows = _flatten_structs(pages, LISTINGS["lambda"], "Functions", {"function_name": "FunctionName",
-                                                                     "runtime": "Runtime"})
-    return _latest_per_id(rows, "function_name", ["runtime"])
+    return _flatten(pages, "lambda")
 
 
 def flatten_alarms(pages: DataFrame) -> DataFrame:
     """``MetricAlarms[]`` to ``(account_id, region, alarm_name, state)``."""
-    rows = _flatten_structs(pages, LISTINGS["cloudwatch"], "MetricAlarms", {"alarm_name": "AlarmName",
-                                                                            "state": "StateValue"})
-    return _latest_per_id(rows, "alarm_name", ["state"])
+    return _flatten(pages, "cloudwatch")
 
 
 def flatten_buckets(pages: DataFrame) -> DataFrame:
     """``Buckets[].Name`` to one row per ``(account_id, bucket_name)``: listings are global."""
-    return (_listed_pages(pages, LISTINGS["s3"])
-            .select("account_id", F.explode("_p.Buckets.Name").alias("bucket_name"))
-            .where(F.col("bucket_name").isNotNull()).distinct())
-
-
-def _flatten_names(pages: DataFrame, listing: Listing, array: str) -> DataFrame:
-    return (_listed_pages(pages, listing)
-            .select("account_id", "region", F.explode(f"_p.{array}").alias(listing.id_column))
-            .where(F.col(listing.id_column).isNotNull()).distinct())
+    return _flatten(pages, "s3")
 
 
 def flatten_container_clusters(pages: DataFrame) -> DataFrame:
     """``clusterArns[]`` to ``(account_id, region, cluster_arn)``."""
-    return _flatten_names(pages, LISTINGS["ecs"], "clusterArns")
+    return _flatten(pages, "ecs")
 
 
 def flatten_kubernetes_clusters(pages: DataFrame) -> DataFrame:
     """``clusters[]`` to ``(account_id, region, cluster_name)``."""
-    return _flatten_names(pages, LISTINGS["eks"], "clusters")
+    return _flatten(pages, "eks")
 
 
 def flatten_kv_tables(pages: DataFrame) -> DataFrame:
     """``TableNames[]`` to ``(account_id, region, table_name)``."""
-    return _flatten_names(pages, LISTINGS["dynamodb"], "TableNames")
-
-
-FLATTENERS = {
-    "ec2": flatten_instances, "rds": flatten_databases, "s3": flatten_buckets, "lambda": flatten_functions,
-    "ecs": flatten_container_clusters, "eks": flatten_kubernetes_clusters, "dynamodb": flatten_kv_tables,
-    "cloudwatch": flatten_alarms,
-}
+    return _flatten(pages, "dynamodb")
 
 
 def _null(type_name: str = "string") -> Column:
     return F.lit(None).cast(type_name)
 
 
-def resource_rows(pages: DataFrame) -> DataFrame:
-    """Every service's flattened resources in one shape (``RESOURCE_COLUMNS``)."""
-    parts = []
-    for service, flatten in FLATTENERS.items():
-        listing = LISTINGS[service]
-        df = flatten(pages)
-        parts.append(df.select(
-            F.lit(service).alias("service"), "account_id",
-            (F.col("region") if listing.regional else _null()).alias("region"),
-            F.col(listing.id_column).alias("resource_id"),
-            (F.col(listing.detail) if listing.detail else _null()).alias("detail"),
-            (F.col(listing.state) if listing.state else _null()).alias("state")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def error_rows(pages: DataFrame) -> DataFrame:
     """One row per failed page or page whose body is not valid JSON."""
-    checked = _parse(pages, "struct<x: string>")
-    return (checked.where(~F.col("valid"))
+    return (pages.where(F.col("error").isNotNull() | F.try_parse_json("body").isNull())
             .select("page_id", "service", "account_id", "region",
                     F.coalesce(F.col("error"), F.lit("body is not valid JSON")).alias("error")))
 

@@ -99,3 +99,17 @@ def test_capacity_uses_latest_sample_by_ts(spark):
                                     SAMPLE_SCHEMA)
     row = gpu.gpu_capacity_report(samples).collect()[0]
     assert (row.sample_id, row.devices, row.error_lines, row.idle_ids, row.available_memory) == (1, 1, 0, [0], 1)
+
+
+def test_mistyped_fields_cost_no_other_instance(spark):
+    body = json.dumps({"Reservations": [
+        {"Instances": [{"InstanceId": "a", "State": "stopped"}, 7, {"InstanceId": "b", "State": {"Name": "running"}}]},
+        {"Instances": "none"}, {"Instances": [{"InstanceId": "c", "InstanceType": "m5"}]}]})
+    pages = spark.createDataFrame(
+        [(1, "acc", "ec2", "r", 1, dt.datetime(2026, 1, 1), body, None),
+         (2, "acc", "ec2", "r", 2, dt.datetime(2026, 1, 1), body[:-2], None)],
+        "page_id long, account_id string, service string, region string, page_no int, fetched_at timestamp, "
+        "body string, error string")
+    got = sorted((r.instance_id, r.type, r.state) for r in inventory.flatten_instances(pages).collect())
+    assert got == [("a", None, None), ("b", None, "running"), ("c", "m5", None)]
+    assert [r.page_id for r in inventory.error_rows(pages).collect()] == [2]
