@@ -27,15 +27,20 @@ IGNORE_INDEX = -100
 # Percent of documents held out for validation.
 VALIDATION_PERCENT = 10
 SPLIT_SALT = "split"
+# Tasks that number the rows of a split; fixed, so that batches do not depend on session settings.
+BATCH_SHARDS = 4096
 
 
 def assign_split(docs: DataFrame, key: str = "doc_id", percent: int = VALIDATION_PERCENT) -> DataFrame:
     """Add ``split`` ('train' or 'validation') decided by a hash of the key alone.
 
+    Documents that already have a ``split`` column are returned as given.
     If the hash leaves a split empty while there are two or more documents,
     the document with the smallest key moves to the empty split, so both
     splits are non-empty; on real corpora this never happens.
     """
+    if "split" in docs.columns:
+        return docs
     bucket = F.pmod(F.xxhash64(F.lit(SPLIT_SALT), F.col(key)), F.lit(100))
     labelled = docs.withColumn("split", F.when(bucket < percent, F.lit("validation")).otherwise(F.lit("train")))
     stats = labelled.agg(F.count(F.when(F.col("split") == "train", 1)).alias("t"),
@@ -102,22 +107,23 @@ def with_labels(tokenized: DataFrame) -> DataFrame:
     return tokenized.withColumn("labels", labels)
 
 
-def with_batches(rows: DataFrame, key: str = "doc_id", batch_size: int = BATCH_SIZE, shards: int | None = None) -> DataFrame:
-    """Add ``batch_id``: rows of one split in batches of at most ``batch_size``.
+def with_batches(rows: DataFrame, key: str = "doc_id", batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Add ``batch_id``: the rows of each split in batches of ``batch_size``, of which only the last can be short.
 
-    Rows are hashed into shards; within a shard they are numbered by key and
-    cut into consecutive batches, so only the last batch of each shard can be
-    short and no single task orders a whole split.
+    Rows are numbered by key within hashed shards, so no task orders a whole
+    split; the counts of the earlier shards (at most BATCH_SHARDS rows a
+    split, broadcast) turn these numbers into places in the split.
     """
-    n = shards or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.xxhash64(F.lit("batch"), F.col(key)), F.lit(n))
-    w = Window.partitionBy("split", "_shard").orderBy(key)
-    split_code = F.when(F.col("split") == "train", 0).when(F.col("split") == "validation", 1).otherwise(2)
-    return (rows.withColumn("_shard", shard)
-            .withColumn("_n", F.row_number().over(w) - 1)
-            .withColumn("batch_id", ((split_code.cast("bigint") * n + F.col("_shard")) * F.lit(1 << 32))
-                        + F.floor(F.col("_n") / batch_size).cast("bigint"))
-            .drop("_shard", "_n"))
+    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(F.lit("batch"), F.col(key)), F.lit(BATCH_SHARDS)))
+    earlier = Window.partitionBy("split").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sharded.groupBy("split", "_shard").agg(F.count("*").alias("_rows"))
+              .select(F.col("split").alias("_split"), F.col("_shard").alias("_of"),
+                      F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
+                      F.dense_rank().over(Window.orderBy("split")).alias("_no")))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("split", "_shard").orderBy(key)) - 1
+    return (sharded.join(F.broadcast(starts), F.col("split").eqNullSafe(F.col("_split")) & (F.col("_shard") == F.col("_of")))
+            .withColumn("batch_id", F.shiftleft(F.col("_no").cast("bigint"), 40) + F.floor(place / batch_size))
+            .select(*rows.columns, "batch_id"))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
