@@ -49,9 +49,10 @@ def chunk_recursive(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUN
     return spread(docs.select(key, text)).mapInArrow(split_batches, f"{key} {key_type}, chunk_idx int, text string")
 
 
-# Closing quotes and brackets that may follow sentence-ending punctuation.
-CLOSERS = "'\"’”»)]}"
-_BOUNDARY = "\u0000"
+# Closing quotes and brackets that may follow sentence-ending punctuation.  Initial quotes (Pi) close in some languages.
+CLOSERS = r"""['"\p{Pe}\p{Pf}\p{Pi}]"""
+# A sentence up to its end mark, or the rest of a line without one.
+SENTENCE = rf"(?U)[^\r\n]*?[.!?]+{CLOSERS}*(?=\s|\z)|[^\r\n]+"
 
 
 def sentences(text: Column) -> Column:
@@ -61,9 +62,7 @@ def sentences(text: Column) -> Column:
     or brackets right after it) followed by white space or the end, and at
     every line break.
     """
-    closers = "".join("\\" + c for c in CLOSERS)
-    marked = F.regexp_replace(text, f"(?U)([.!?]+[{closers}]*)(?=\\s|$)", f"$1{_BOUNDARY}")
-    pieces = F.split(marked, f"{_BOUNDARY}|\\r\\n|\\n|\\r")
+    pieces = F.regexp_extract_all(text, F.lit(SENTENCE), 0)
     stripped = F.transform(pieces, lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
     return F.filter(stripped, lambda p: p != "")
 

@@ -105,3 +105,9 @@ def test_prompt_template(spark):
     assert rows[1].context == "first second" and rows[2].context == ""
     assert rows[1].prompt == (indent + "Context: first second" + indent + indent + "Question: Why?" + indent + indent
                               + "Based on the context, provide a detailed and accurate response:" + indent)
+
+
+def test_sentences_keep_control_characters_and_know_closing_brackets(spark):
+    docs = spark.createDataFrame([(1, "a\x00b. 「go!」 Then"), (2, None), (3, " \n ")], "doc_id long, text string")
+    rows = sorted(tuple(r) for r in text.split_sentences(docs).collect())
+    assert rows == [(1, 0, "a\x00b."), (1, 1, "「go!」"), (1, 2, "Then")]
