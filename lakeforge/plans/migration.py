@@ -13,6 +13,8 @@ CRM_TABLES = ["crm_account", "crm_contact", "crm_opportunity", "crm_quote", "crm
 # Renames applied while migrating; names a table lacks are skipped.
 MIGRATION_RENAMES = {"LastModifiedDate": "last_modified", "Legacy_Code__c": "legacy_code"}
 CATALOG_NAMESPACE = "lakehouse.crm"
+# Where tables go, in the session catalog, when the session has no lakehouse catalog.
+SESSION_NAMESPACE = "crm"
 DISTRIBUTE_BY = "Id"
 # Partitions of the hash distribution; the session's shuffle width when unset.
 DISTRIBUTE_PARTITIONS = None
@@ -46,7 +48,8 @@ def read_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_catalog_table(spark: SparkSession, tables_dir: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite the catalog table lakehouse.crm.crm_quote and read it back."""
     name = tables.write_catalog_table(table(spark, tables_dir, "crm_quote"), f"{CATALOG_NAMESPACE}.crm_quote",
-                                      partition_by=partition_by, location=run_dir(spark, "warehouse"))
+                                      partition_by=partition_by, location=run_dir(spark, "warehouse"),
+                                      fallback=f"{SESSION_NAMESPACE}.crm_quote")
     return spark.table(name)
 
 
@@ -73,7 +76,8 @@ def migrate_one(spark: SparkSession, source: DataFrame, table_name: str, staging
     n = DISTRIBUTE_PARTITIONS or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distribute = DISTRIBUTE_BY if DISTRIBUTE_BY in shaped.columns else shaped.columns[0]
     shaped = projections.cluster_by(shaped, distribute, n)
-    name = tables.write_catalog_table(shaped, f"{CATALOG_NAMESPACE}.{table_name}", location=warehouse)
+    name = tables.write_catalog_table(shaped, f"{CATALOG_NAMESPACE}.{table_name}", location=warehouse,
+                                      fallback=f"{SESSION_NAMESPACE}.{table_name}")
     source_rows = source.count()
     target_rows = spark.table(name).count()
     stats = migration.data_file_stats(spark, table_location(spark, name)).collect()[0]

@@ -156,6 +156,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Remove one file on its file system; only for files that the calling job wrote itself."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+
+
 def stream_path(path: str) -> str:
     """A path a file stream source accepts: a single file becomes a glob matching exactly that file."""
     folder, _, name = path.rstrip("/").rpartition("/")

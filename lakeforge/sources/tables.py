@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.session import delete_file
+
 # Upper bound on the size of one exported file.
 MAX_FILE_BYTES = 100 * 1024 * 1024
 
@@ -41,25 +43,37 @@ def read_table(spark: SparkSession, base_path: str, name: str, view: str | None
 
 def estimate_rows_per_file(df: DataFrame, max_bytes: int = MAX_FILE_BYTES, sample_rows: int = 10_000,
                            safety: float = 0.5) -> int:
-    """Rows per output file that keep each file under ``max_bytes``.
-
-    The row width is measured on a bounded sample as uncompressed JSON text,
-    which over-estimates the Parquet size; ``safety`` halves it again.
-    """
+    """A first guess of the rows that fit a file of ``max_bytes``, from the JSON width of some rows."""
     sample = df.limit(sample_rows).select(F.length(F.to_json(F.struct("*"))).alias("w"))
-    row = sample.agg(F.avg("w").alias("avg"), F.max("w").alias("max")).collect()[0]
-    width = max(float(row["max"] or 1.0), float(row["avg"] or 1.0), 1.0)
+    width = sample.agg(F.max("w")).first()[0] or 1
     return max(1, int(max_bytes * safety / width))
 
 
+def oversized_files(spark: SparkSession, folder: str, max_bytes: int) -> dict[str, int]:
+    """Sizes of the data files in ``folder`` above ``max_bytes``, by path; file contents are not read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    return {r.path: r.length for r in files.select("path", "length").where(F.col("length") > max_bytes).collect()}
+
+
 def export_table(df: DataFrame, folder: str, max_bytes: int = MAX_FILE_BYTES) -> str:
     """Unload ``df`` into its own folder as Parquet files of at most ``max_bytes``.
 
-    The folder is overwritten.  Column names and types are kept.  A failed
-    write raises, so a broken export never passes silently.
+    The folder is overwritten.  Column names and types are kept.  Files that
+    turn out too large are written again in smaller parts and then removed.
+    A failed write raises, and so does a single row above the limit, so a
+    broken export never passes silently.
     """
+    spark = df.sparkSession
     rows_per_file = estimate_rows_per_file(df, max_bytes)
     df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    while large := oversized_files(spark, folder, max_bytes):
+        if rows_per_file == 1:
+            raise ValueError(f"{folder}: a single row takes more than {max_bytes} bytes")
+        rows_per_file = max(1, rows_per_file * max_bytes // (2 * max(large.values())))
+        spark.read.schema(df.schema).parquet(*large).write.mode("append") \
+            .option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        for path in large:
+            delete_file(spark, path)
     return folder
 
 
@@ -71,33 +85,26 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def resolve_catalog_name(spark: SparkSession, name: str) -> str:
-    """Map ``catalog.namespace.table`` to a name this session can write.
-
-    When the catalog is not configured in the session (no table-format
-    connector), the table goes to the session catalog under its namespace.
-    """
-    parts = name.split(".")
-    if len(parts) == 3 and not spark.conf.get(f"spark.sql.catalog.{parts[0]}", None):
-        return f"{parts[1]}.{parts[2]}"
-    return name
-
-
 def write_catalog_table(df: DataFrame, name: str, partition_by: str | list[str] | None = None,
-                        fmt: str = "parquet", location: str | None = None) -> str:
-    """Overwrite catalog table ``name`` with ``df``, optionally partitioned.
+                        fmt: str = "parquet", location: str | None = None, fallback: str | None = None) -> str:
+    """Overwrite catalog table ``name`` with ``df``, optionally partitioned; returns the name written.
 
+    A ``catalog.namespace.table`` whose catalog the session does not have is
+    an error, unless ``fallback`` names the table to write in that case.
     ``location`` places the namespace's data when the session catalog has to
-    create it.  Returns the resolved table name.
+    create it.
     """
     spark = df.sparkSession
-    resolved = resolve_catalog_name(spark, name)
-    parts = resolved.split(".")
+    parts = name.split(".")
+    if len(parts) == 3 and parts[0] != "spark_catalog" and not spark.conf.get(f"spark.sql.catalog.{parts[0]}", None):
+        if not fallback:
+            raise ValueError(f"{name}: the session has no catalog {parts[0]!r}")
+        name, parts = fallback, fallback.split(".")
     if len(parts) == 2:
         where = f" LOCATION '{location.rstrip('/')}/{parts[0]}.db'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{parts[0]}`{where}")
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.saveAsTable(resolved)
-    return resolved
+    writer.saveAsTable(name)
+    return name

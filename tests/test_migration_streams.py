@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.operators import gpu, migration
+from lakeforge.operators import collection, gpu, migration
 from lakeforge.plans import crm as crm_plans
 from lakeforge.plans import migration as migration_plans
 from lakeforge.session import run_dir
@@ -142,3 +143,31 @@ def test_incremental_index_restart_has_no_duplicates(spark, sf0001, tmp_path):
     manual.apply(rest, 1)
     manual.apply(first, 2)
     check(manual.collection())
+
+
+def test_export_holds_its_limit_when_later_rows_are_wider(spark, tmp_path):
+    source = spark.range(12_000, numPartitions=1).select("id", F.when(F.col("id") < 11_000, "x").otherwise(
+        F.concat_ws("", *[F.sha2(F.concat(F.col("id").cast("string"), F.lit(str(i))), 512) for i in range(8)])).alias("text"))
+    folder = str(tmp_path / "wide")
+    tables.export_table(source, folder, max_bytes=100_000)
+    sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert max(sizes) <= 100_000
+    back = tables.read_export(spark, folder)
+    assert back.count() == 12_000 and back.exceptAll(source).isEmpty()
+    with pytest.raises(ValueError):
+        tables.export_table(source.where("id > 11997"), folder, max_bytes=500)
+
+
+def test_missing_catalog_is_an_error_without_a_fallback(spark):
+    with pytest.raises(ValueError):
+        tables.write_catalog_table(spark.range(1), "nowhere.crm.t")
+
+
+def test_collection_keeps_ids_of_any_size(spark, tmp_path):
+    rows = spark.createDataFrame([(i, 0, "t", [1.0, 2.0], 0) for i in (-5, 1 << 40, 7)] + [(None, 0, "t", [1.0, 2.0], 0)],
+                                 "doc_id long, chunk_idx int, text string, embedding array<float>, cell int")
+    checked = collection.check_rows(rows, dim=2)
+    assert checked.quarantine.count() == 1
+    for mode in ("overwrite", "append"):
+        stored = collection.write_collection(checked.rows, str(tmp_path / "c"), mode).collect()
+        assert sorted(r.doc_id for r in stored) == [-5, 7, 1 << 40] and len({r.pk for r in stored}) == 3
