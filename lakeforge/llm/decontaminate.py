@@ -4,6 +4,8 @@ Texts become templates: numbers, units after numbers and names within a
 sentence turn into typed placeholders, other words are folded to lower case
 and punctuation goes.  Windows of template words are joined by hash.  Where a window has placeholders,
 the values that fill them must map one to one between item and document.
+Capitals tell names, so a copy in other letter case has another template; its
+windows are also joined as plain words and numbers in lower case.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ NAMES = r"\p{Lu}(?<=[\p{Ll}\p{N},;:]\x20\p{Lu})\p{L}*"
 NUMBERS = r"\p{N}+(?:[.,]\p{N}+)*"
 SLOTS = f"{NAMES}|{NUMBERS}|(?i)(?<=\\p{{N}}\\x20?)(?:{UNITS})(?![\\p{{L}}\\p{{N}}])"
 GAPS = f"[^a-z\\p{{L}}{NAME}-{UNIT}]+"
+#: The one capital whose lower case has a second character, which would part a word.
+DOTTED = "\u0130"
 
 
 def template(text: Column) -> Column:
     """A text's words with typed placeholders; an empty first or last entry may stand for its edges."""
-    plain = F.translate(text, NAME + NUMBER + UNIT, "   ")
+    plain = F.translate(text, DOTTED + NAME + NUMBER + UNIT, "I   ")
     named = F.regexp_replace(plain, NAMES, f" {NAME} ")
     measured = F.when(named.rlike(r"\p{N}"), F.regexp_replace(
         F.regexp_replace(named, f"(?i)({NUMBERS}\\x20?)(?:{UNITS})(?![\\p{{L}}\\p{{N}}])", f"$1 {UNIT} "),
@@ -39,6 +43,11 @@ def template(text: Column) -> Column:
     return F.split(F.lower(measured), GAPS)
 
 
+def plain_words(text: Column) -> Column:
+    """A text's words and numbers in lower case, one for each word of its template."""
+    return F.regexp_extract_all(F.lower(F.translate(text, DOTTED, "I")), F.lit(f"\\p{{L}}+|{NUMBERS}"), F.lit(0))
+
+
 def windows(words: Column, length: int) -> Column:
     """The hash of every run of ``length`` words."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
@@ -57,15 +66,24 @@ def slots(text: Column, words: Column, start: Column, length: Column) -> Column:
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """Windows of benchmark items that hold enough literal words; a shorter item is one window."""
-    words = items.where("item_id is not null").select("item_id", "text", F.filter(template(F.col("text")), lambda w: w != "").alias("words")) \
+    """Windows of benchmark items that hold enough literal words; a shorter item is one window.
+
+    A window with placeholders has two rows: its template (``alike``) and its plain words.
+    """
+    words = items.where("item_id is not null").select(
+        "item_id", "text", F.filter(template(F.col("text")), lambda w: w != "").alias("words"), plain_words(F.col("text")).alias("plain")) \
         .withColumn("length", F.least(F.size("words"), F.lit(WINDOW_WORDS))).where(F.col("length") >= LEAST_WORDS)
-    runs = words.select("item_id", "text", "words", "length", F.explode(
+    runs = words.select("item_id", "text", "words", "plain", "length", F.explode(
         F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)).alias("item_at"))
-    run = F.slice("words", F.col("item_at"), F.col("length"))
-    return runs.where(F.col("length") - _placeholders(run) >= LEAST_WORDS).select(
-        "item_id", "length", "item_at", F.xxhash64(run).alias("window"),
+    run, plain = (F.slice(c, F.col("item_at"), F.col("length")) for c in ("words", "plain"))
+    literal = F.col("length") - _placeholders(run)
+    forms = runs.where(literal >= LEAST_WORDS).select(
+        "item_id", "length", "item_at", F.xxhash64(run).alias("template"), F.xxhash64(plain).alias("plain"),
         slots(F.col("text"), F.col("words"), F.col("item_at"), F.col("length")).alias("item_slots"))
+    columns = ["item_id", "length", "item_at"]
+    return forms.select(*columns, F.col("template").alias("window"), "item_slots", F.lit(True).alias("alike")).unionByName(
+        forms.where("item_slots is not null").select(
+            *columns, F.col("plain").alias("window"), F.lit(None).cast("array<string>").alias("item_slots"), F.lit(False).alias("alike")))
 
 
 def _same_slots(hits: DataFrame, texts: DataFrame) -> DataFrame:
@@ -93,8 +111,11 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     for length in lengths or [WINDOW_WORDS]:
         side = wanted.where(F.col("length") == length)
         # Narrow rows: every window is a row until the join.
-        words = documents.select("doc_id", key, template(F.col("text")).alias("words"))
-        runs = words.select("doc_id", "text_key", F.posexplode(windows(F.col("words"), length)).alias("at", "window"))
+        words = documents.select("doc_id", key, template(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain"))
+        forms = words.select("doc_id", "text_key", windows(F.col("words"), length).alias("alike"), windows(F.col("plain"), length).alias("plain"))
+        # Plain windows come last, so templates keep their places; most are templates too.
+        both = F.coalesce(F.concat("alike", F.array_except("plain", "alike")), "alike")
+        runs = forms.select("doc_id", "text_key", F.posexplode(both).alias("at", "window"))
         found = runs.join(F.broadcast(side) if small else side, "window")
         hits = found if hits is None else hits.unionByName(found)
     columns = ["doc_id", "text_key", "item_id", "item_at"]

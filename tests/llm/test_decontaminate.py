@@ -42,3 +42,12 @@ def test_leaking_documents_go(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     left = decontaminate.without_leaks(docs, items).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, FILLER), (2, FILLER), (3, "")]
+
+
+def test_copies_in_other_letter_case_are_found(spark):
+    item = "On Monday, the old Baker sold bread, cakes, rolls, pies, tarts and buns to Maria, Peter and Anna in \u0130zmir."
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [item, item.upper(), item.lower().replace("i\u0307", "i"), item.title(), FILLER.upper() * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.share for r in decontaminate.benchmark_leaks(docs, items).collect()}
+    assert found == {0: 1, 1: 1, 2: 1, 3: 1}
