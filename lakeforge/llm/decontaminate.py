@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeforge.session import materialize, run_dir, table
 
 WINDOW_WORDS = 8
-#: An item, or a window's literal words, must have this many words to be told from chance.
+#: An item, or a template's literal words, must have this many words to be told from chance.
 LEAST_WORDS = 5
 #: Windows that must match, if the item has as many.
 LEAST_WINDOWS = 3
@@ -66,9 +66,10 @@ def slots(text: Column, words: Column, start: Column, length: Column) -> Column:
 
 
 def item_windows(items: DataFrame) -> DataFrame:
-    """Windows of benchmark items that hold enough literal words; a shorter item is one window.
+    """Windows of benchmark items; a shorter item is one window.
 
-    A window with placeholders has two rows: its template (``alike``) and its plain words.
+    A window with placeholders is looked for by its plain words and numbers
+    and, if it holds enough literal words, by its template (``alike``) too.
     """
     words = items.where("item_id is not null").select(
         "item_id", "text", F.filter(template(F.col("text")), lambda w: w != "").alias("words"), plain_words(F.col("text")).alias("plain")) \
@@ -76,12 +77,11 @@ def item_windows(items: DataFrame) -> DataFrame:
     runs = words.select("item_id", "text", "words", "plain", "length", F.explode(
         F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)).alias("item_at"))
     run, plain = (F.slice(c, F.col("item_at"), F.col("length")) for c in ("words", "plain"))
-    literal = F.col("length") - _placeholders(run)
-    forms = runs.where(literal >= LEAST_WORDS).select(
-        "item_id", "length", "item_at", F.xxhash64(run).alias("template"), F.xxhash64(plain).alias("plain"),
+    forms = runs.select(
+        (F.col("length") - _placeholders(run)).alias("literal"), "item_id", "length", "item_at", F.xxhash64(run).alias("template"), F.xxhash64(plain).alias("plain"),
         slots(F.col("text"), F.col("words"), F.col("item_at"), F.col("length")).alias("item_slots"))
     columns = ["item_id", "length", "item_at"]
-    return forms.select(*columns, F.col("template").alias("window"), "item_slots", F.lit(True).alias("alike")).unionByName(
+    return forms.where(F.col("literal") >= LEAST_WORDS).select(*columns, F.col("template").alias("window"), "item_slots", F.lit(True).alias("alike")).unionByName(
         forms.where("item_slots is not null").select(
             *columns, F.col("plain").alias("window"), F.lit(None).cast("array<string>").alias("item_slots"), F.lit(False).alias("alike")))
 
@@ -118,13 +118,17 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
         runs = forms.select("doc_id", "text_key", F.posexplode(both).alias("at", "window"))
         found = runs.join(F.broadcast(side) if small else side, "window")
         hits = found if hits is None else hits.unionByName(found)
-    columns = ["doc_id", "text_key", "item_id", "item_at"]
+    columns = ["doc_id", "text_key", "item_id", "item_at", "alike"]
     matches = hits.where("item_slots is null").select(columns)
     if wanted.where("item_slots is not null").limit(1).count():
         matches = matches.unionByName(_same_slots(hits.where("item_slots is not null"), documents.select(key, "text")).select(columns))
-    total = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
-    return (matches.groupBy("doc_id", "text_key", "item_id").agg(F.countDistinct("item_at").alias("n_windows"))
-            .join(total, "item_id").where(F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "total"))
+    # Other values show in templates alone, so these also count apart from the windows that have none.
+    templates = F.countDistinct(F.when(F.col("alike"), F.col("item_at")))
+    total = wanted.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"), templates.alias("templates"))
+    enough = (F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "total")) | (
+        (F.col("n_templates") > 0) & (F.col("n_templates") >= F.least(F.lit(LEAST_WINDOWS), "templates")))
+    return (matches.groupBy("doc_id", "text_key", "item_id").agg(F.countDistinct("item_at").alias("n_windows"), templates.alias("n_templates"))
+            .join(total, "item_id").where(enough)
             .select("doc_id", "text_key", "item_id", "n_windows", (F.col("n_windows") / F.col("total")).alias("share")))
 
 

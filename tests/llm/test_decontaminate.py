@@ -51,3 +51,15 @@ def test_copies_in_other_letter_case_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.share for r in decontaminate.benchmark_leaks(docs, items).collect()}
     assert found == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
+def test_items_of_numbers_and_names_are_found_as_copies(spark):
+    items = spark.createDataFrame([(1, "Sum 3, 5, 8, 13, 21, 34, 55 and 89"), (2, "Add 2.5, 7 and 9"),
+                                   (3, "Multiply 4, 6, 9, 12, 15 and then name every city that Anna, Omar, Peter, Maria, Ivan and Lena saw")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, FILLER + "sum 3, 5, 8, 13, 21, 34, 55 and 89. " + FILLER), (2, "Sum 3, 5, 8, 13, 22, 34, 55 and 89"),
+                                  (3, "so add 2.5, 7 and 9 now"), (4, "so add 2.5, 7 and 8 now"),
+                                  (5, "Multiply 4, 6, 9, 12, 15 and then name every city that Olga, Omar, Peter, Maria, Ivan and Lena saw")],
+                                 "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in decontaminate.benchmark_leaks(docs, items).collect()}
+    assert set(found) == {(1, 1), (3, 2), (5, 3)} and found[1, 1] == found[3, 2] == 1
