@@ -42,9 +42,18 @@ BASE_RULES = (
     # Runs of hexadecimal digits are maximal, so the least length may stand in the pattern.
     Rule("hex", "[0-9a-f]{16,}", 0, 16),
 )
+#: What parts the lines of a key: white space, also escaped, and the marks of quotes, lists and patches.
+_PARTED = r"""(?:\\[rn]|[\s"'>|,#*]|[-+\\](?=[\sA-Za-z0-9+/]))++"""
+#: A private key up to its last line or, without one, to the end of its Base64 lines, of which the last may be short.
+#: Possessive runs keep long keys off the stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:{_PARTED}(?:Proc-Type|DEK-Info):\x20?[^\s\\]*+)*+(?:{_PARTED}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:(?<!=)(?!\s*?\n\s*?\n){_PARTED}[A-Za-z0-9+/=]++)?+)?+")
 RULES = (
     *BASE_RULES,
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, ("private key-----",)),
+    Rule("private_key", PRIVATE_KEY, 0, 1, ("private key-----",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1, ("eyj",)),
     Rule("repository_token", "gh[pousr]_[A-Za-z0-9]{36,}", 0, 1, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
 )
