@@ -22,8 +22,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from lakeforge.llm.words import row_chunks, segment_sums, text_buffer
 from lakeforge.session import ship_package, table
 
-#: The most labelled texts per language that the statistics are taken from.
-#: Up to 1000, Spark keeps only so many of each partition before it shuffles them.
+#: The most different labelled texts per language that the statistics are taken from.
+#: Up to 1000, Spark keeps only so many hashes of each partition before it shuffles them.
 TRAINING_TEXTS = 1000
 #: The most different bytes told apart; rarer ones share a code.
 CODES = 128
@@ -79,11 +79,12 @@ def _grams(codes: np.ndarray, offsets: np.ndarray, base: int, space: int) -> np.
 def fit(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Model:
     """Statistics from ``text`` and ``lang`` of at most ``texts_per_language`` labelled texts of each language.
 
-    The texts are drawn by hash, alike in every run.
+    The texts are drawn by hash, alike in every run; copies of a text count once.
     """
     ship_package(labelled.sparkSession)
-    drawn = labelled.where("lang is not null and text is not null").select("text", "lang", F.row_number().over(
-        Window.partitionBy("lang").orderBy(F.xxhash64("text"))).alias("turn")).where(F.col("turn") <= texts_per_language)
+    texts = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    turns = texts.select("lang", "key").distinct().withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+    drawn = texts.join(F.broadcast(turns.where(F.col("turn") <= texts_per_language)), ["lang", "key"]).dropDuplicates(["lang", "key"])
     grams = drawn.select("text", "lang").mapInArrow(_gram_counts, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return _code_lengths(grams["lang"].to_numpy(), grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64))

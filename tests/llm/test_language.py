@@ -34,3 +34,11 @@ def test_chances_sum_to_one_and_texts_are_independent():
     together = language.code_lengths(pa.array(texts), model)[0]
     alone = np.concatenate([language.code_lengths(pa.array([t]), model)[0] for t in texts])
     assert np.allclose(together, alone, atol=1e-3)
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [(f"{word} and the other words of text {word}", "en") for word in ("one", "two", "three", "four", "five", "six")]
+    once = spark.createDataFrame(rows, "text string, lang string")
+    copied = spark.createDataFrame(rows * 9, "text string, lang string")
+    for found, expected in zip(language.fit(copied, 3), language.fit(once, 3), strict=True):
+        assert np.array_equal(found, expected)
