@@ -27,6 +27,9 @@ from lakeforge.session import ship_package, table
 TRAINING_TEXTS = 1000
 #: The most different bytes told apart; rarer ones share a code.
 CODES = 128
+#: A text in a known language takes at most so many times the bits per byte that are usual for it.
+#: Short texts with keys or numbers in them come near 2; other languages lie far above.
+MOST_BITS = 2.0
 
 _LETTER = regex.compile(r"\p{L}")
 
@@ -145,20 +148,25 @@ def code_lengths(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]
     return bits, np.diff(offsets)
 
 
-def predict(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
-    """The language with the shortest code for each text and its posterior chance; ``und`` and 0 without letters."""
+def predict(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """The language with the shortest code for each text, its posterior chance and its bits per byte.
+
+    Texts without letters are ``und`` with 0 for both.
+    """
     letters = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], dtype=bool)
     if not model.languages:
-        return pa.array(["und"] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))
-    bits, _ = code_lengths(texts, model)
+        none = pa.array(np.zeros(len(texts)))
+        return pa.array(["und"] * len(texts), pa.string()), none, none
+    bits, size = code_lengths(texts, model)
     best = bits.argmin(axis=1)
-    chance = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+    least = bits.min(axis=1)
+    chance = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
     names = np.where(letters, np.array(model.languages, dtype=object)[best], "und")
-    return pa.array(names, pa.string()), pa.array(np.where(letters, chance, 0.0))
+    return pa.array(names, pa.string()), pa.array(np.where(letters, chance, 0.0)), pa.array(np.where(letters, least / np.maximum(size, 1), 0.0))
 
 
 def identify(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``, from ``text`` alone.
+    """``documents`` with ``lang_pred``, ``score`` and ``lang_bits`` (a byte), from ``text`` alone.
 
     Texts that are null or hold no letter are ``und`` with score 0, as are all
     texts if the model learned no language.
@@ -166,14 +174,15 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    kept = documents.drop("lang_pred", "score")
+    kept = documents.drop("lang_pred", "score", "lang_bits")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = predict(batch.column("text"), shared.value)
-            yield pa.record_batch([*batch.columns, names, scores], names=[*batch.schema.names, "lang_pred", "score"])
+            yield pa.record_batch([*batch.columns, *predict(batch.column("text"), shared.value)],
+                                  names=[*batch.schema.names, "lang_pred", "score", "lang_bits"])
 
-    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("lang_bits", DoubleType())])
     return kept.mapInArrow(rows, schema)
 
 
@@ -182,9 +191,26 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
+def usual_bits(documents: DataFrame) -> DataFrame:
+    """The median bits per byte of labelled texts in each language (``lang_pred``, ``usual_bits``).
+
+    An eighth of the texts is coded by what the others teach; a language without texts in either part is missing.
+    """
+    labelled = documents.where("lang is not null and text is not null").select("text", "lang")
+    apart = F.pmod(F.xxhash64("text", F.lit(8)), F.lit(8)) == 0
+    return identify(labelled.where(apart), fit(labelled.where(~apart))).where("lang = lang_pred") \
+        .groupBy("lang_pred").agg(F.percentile_approx("lang_bits", 0.5).alias("usual_bits"))
+
+
 def in_known_language(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``documents`` whose text reads as one of the languages that their own labels teach."""
-    return identify(documents, fit(documents)).where(f"lang_pred <> 'und' and score >= {least_score}").drop("lang_pred", "score")
+    """``documents`` whose text reads as one of the languages that their own labels teach.
+
+    The score only tells these languages apart, so texts that take far more bits than usual go as well.
+    """
+    found = identify(documents, fit(documents)).where(f"lang_pred <> 'und' and score >= {least_score}")
+    return found.join(F.broadcast(usual_bits(documents)), "lang_pred", "left") \
+        .where(F.col("usual_bits").isNull() | (F.col("lang_bits") <= MOST_BITS * F.col("usual_bits"))) \
+        .drop("lang_pred", "score", "lang_bits", "usual_bits")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,3 +42,14 @@ def test_copies_do_not_fill_the_sample(spark):
     copied = spark.createDataFrame(rows * 9, "text string, lang string")
     for found, expected in zip(language.fit(copied, 3), language.fit(once, 3), strict=True):
         assert np.array_equal(found, expected)
+
+
+def test_other_languages_go_and_labelled_texts_stay(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test, in languages that no label teaches.
+    others = ["Tämä on suomenkielinen lause, jonka kirjoitin eilen illalla kotona.", "Это предложение написано вчера вечером дома.",
+              "To jest zdanie po polsku, które napisałem wczoraj wieczorem w domu.", "これは日本語の文章です。昨日の夜に家で書きました。"]
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(others)], documents.schema)
+    kept = {r.doc_id for r in language.in_known_language(documents.unionByName(added)).select("doc_id").collect()}
+    sure = language.identify(documents, language.fit(documents)).where("lang = lang_pred and score >= 0.5").select("doc_id").collect()
+    assert min(kept) >= 0 and len(sure) > 500 and {r.doc_id for r in sure} <= kept
