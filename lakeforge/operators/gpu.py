@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.operators.runs import equal_runs
+
 # A device is idle below this utilization (percent).
 IDLE_BELOW = 50
 # Devices a job asks for; the allocation is all or nothing.
@@ -123,3 +125,21 @@ def hourly_utilization(samples: DataFrame) -> DataFrame:
                  F.try_divide(F.sum("u"), F.sum("n")).alias("mean_utilization"), F.sum("idle").alias("idle_readings"))
             .select("host", "hour", "samples", F.col("readings").cast("bigint"), "mean_utilization",
                     F.col("idle_readings").cast("bigint")))
+
+
+def idle_periods(samples: DataFrame) -> DataFrame:
+    """Per device the longest runs of successive idle readings, in order of sample time.
+
+    Unreadable lines and time without samples do not end a period.  A busy
+    host's readings are searched day by day, then periods are joined at
+    midnight.
+    """
+    day = F.date_trunc("day", "ts")
+    # Copies of a sample have the same host and time, so they meet in one day.
+    distinct = (samples.select("sample_id", "host", "ts", "raw", day.alias("day")).repartition("host", "day")
+                .dropDuplicates(["host", "day", "sample_id"]))
+    readings = (distinct.select("host", "day", F.struct("ts", "sample_id").alias("at"), F.inline(device_lines(F.col("raw"))))
+                .where("error is null").select("host", "gpu_id", "day", "at", (F.col("utilization") < IDLE_BELOW).alias("idle")))
+    return equal_runs(readings, ["host", "gpu_id"], "day", "at", "idle").where("idle").select(
+        "host", "gpu_id", F.col("first.sample_id").alias("first_sample_id"), F.col("first.ts").alias("started_at"),
+        F.col("last.ts").alias("ended_at"), F.col("n").alias("readings"))

@@ -28,15 +28,17 @@ class Listing:
     state: tuple[str, str] | None = None
     inner: str | None = None                # key of the list inside each entry that holds the resources
     regional: bool = True
+    unnamed: bool = False                   # whether an entry without an id is a resource too
 
     def entries(self) -> str:
-        """SQL for the resources of a parsed body, as an array of ``(id, detail, state)``."""
+        """SQL for the resources of a parsed body, as an array of ``(id, detail, state, unnamed)``."""
         items = f"try_variant_get(parsed, '$.{self.array}', 'array<variant>')"
         if self.inner:
             inner = f"try_variant_get(o, '$.{self.inner}', 'array<variant>')"
             items = f"flatten(transform({items}, o -> coalesce({inner}, cast(array() as array<variant>))))"
         fields = ", ".join(f"{self._field(column)} as {name}" for name, column in
                            (("id", self.id), ("detail", self.detail), ("state", self.state)))
+        fields += f", {'schema_of_variant(e) like \'OBJECT%\'' if self.unnamed else 'false'} as unnamed"
         return f"transform({items}, e -> struct({fields}))"
 
     @staticmethod
@@ -46,15 +48,15 @@ class Listing:
 
 LISTINGS = {
     "ec2": Listing("Reservations", ("instance_id", "$.InstanceId"), ("type", "$.InstanceType"),
-                   ("state", "$.State.Name"), inner="Instances"),
+                   ("state", "$.State.Name"), inner="Instances", unnamed=True),
     "rds": Listing("DBInstances", ("db_instance_id", "$.DBInstanceIdentifier"), ("engine", "$.Engine"),
-                   ("status", "$.DBInstanceStatus")),
+                   ("status", "$.DBInstanceStatus"), unnamed=True),
     "s3": Listing("Buckets", ("bucket_name", "$.Name"), regional=False),
     "lambda": Listing("Functions", ("function_name", "$.FunctionName"), ("runtime", "$.Runtime")),
     "ecs": Listing("clusterArns", ("cluster_arn", "$")),
     "eks": Listing("clusters", ("cluster_name", "$")),
     "dynamodb": Listing("TableNames", ("table_name", "$")),
-    "cloudwatch": Listing("MetricAlarms", ("alarm_name", "$.AlarmName"), state=("state", "$.StateValue")),
+    "cloudwatch": Listing("MetricAlarms", ("alarm_name", "$.AlarmName"), state=("state", "$.StateValue"), unnamed=True),
 }
 
 
@@ -62,8 +64,9 @@ def resource_rows(pages: DataFrame) -> DataFrame:
     """Every service's resources in one shape (``RESOURCE_COLUMNS``).
 
     One row per service, account, region and id, with the values of the latest
-    page, then the greatest page id, then the last occurrence.  Global listings
-    have no region.
+    page, then the greatest page id, then the last occurrence.  Instances,
+    databases and alarms without an id are kept, each as a row of its own.
+    Global listings have no region.
     """
     entries, region = F.lit(None), F.col("region")
     for service, listing in LISTINGS.items():
@@ -73,8 +76,9 @@ def resource_rows(pages: DataFrame) -> DataFrame:
     listed = (pages.where(F.col("error").isNull()).withColumn("parsed", F.try_parse_json("body"))
               .select("service", "account_id", region.alias("region"), "fetched_at", "page_id",
                       F.posexplode(entries).alias("pos", "r"))
-              .where("r.id is not null"))
-    return (listed.groupBy("service", "account_id", "region", F.col("r.id").alias("resource_id"))
+              .where("r.id is not null or r.unnamed"))
+    own = F.when(F.col("r.id").isNull(), F.struct("page_id", "pos"))
+    return (listed.groupBy("service", "account_id", "region", F.col("r.id").alias("resource_id"), own.alias("own"))
             .agg(F.max_by("r", F.struct("fetched_at", "page_id", "pos")).alias("r"))
             .select("service", "account_id", "region", "resource_id", "r.detail", "r.state"))
 
@@ -152,7 +156,7 @@ def service_inventory(resources: DataFrame) -> DataFrame:
     """Distinct resource ids per ``(service, account_id, region)``, sorted by code point."""
     ids = resources.select("service", "account_id", "region", "resource_id").distinct()
     return (ids.groupBy("service", "account_id", "region")
-            .agg(F.count(F.lit(1)).alias("resource_count"), F.sort_array(F.collect_list("resource_id")).alias("resource_ids")))
+            .agg(F.count("resource_id").alias("resource_count"), F.sort_array(F.collect_list("resource_id")).alias("resource_ids")))
 
 
 def inventory_json(resources: DataFrame) -> DataFrame:

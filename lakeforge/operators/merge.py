@@ -24,11 +24,11 @@ def _order(ts: Column, is_change: int, fetched_at: Column, page_id: Column, reco
                     page_id.cast("bigint").alias("page_id"), record_idx.cast("int").alias("record_idx"))
 
 
-def _stored_order(modified: str) -> Column:
+def stored_order(modified: str) -> Column:
     return _order(F.col(modified), 0, F.lit(None), F.lit(None), F.lit(None))
 
 
-def _change_order(modified: str) -> Column:
+def change_order(modified: str) -> Column:
     return _order(F.col(modified), 1, F.col("fetched_at"), F.col("page_id"), F.col("record_idx"))
 
 
@@ -40,8 +40,8 @@ def upsert(target: DataFrame, updates: DataFrame, key: str, columns: list[str],
     inserted; nothing is deleted.
     """
     values = [c for c in columns if c != key]
-    stored = target.select(key, F.struct(*values).alias("_row"), _stored_order(modified).alias("_ord"))
-    changes = updates.select(key, F.struct(*values).alias("_row"), _change_order(modified).alias("_ord"))
+    stored = target.select(key, F.struct(*values).alias("_row"), stored_order(modified).alias("_ord"))
+    changes = updates.select(key, F.struct(*values).alias("_row"), change_order(modified).alias("_ord"))
     merged = stored.unionByName(changes).groupBy(key).agg(F.max_by("_row", "_ord").alias("_row"))
     return merged.select(key, *[F.col(f"_row.`{c}`").alias(c) for c in values])
 
@@ -52,13 +52,13 @@ def provenance_column(field: str) -> str:
 
 def with_stored_provenance(stored: DataFrame, key: str, fields: list[str], modified: str = "LastModifiedDate") -> DataFrame:
     """A stored snapshot in merge-state form: each field ordered by the row's modification time."""
-    ordering = _stored_order(modified)
+    ordering = stored_order(modified)
     return stored.select(key, *fields, modified, *[ordering.alias(provenance_column(f)) for f in fields])
 
 
 def changes_as_state(changes: DataFrame, key: str, fields: list[str], modified: str = "LastModifiedDate") -> DataFrame:
     """Change records in merge-state form: a field a change does not carry has no ordering."""
-    ordering = _change_order(modified)
+    ordering = change_order(modified)
     return changes.select(
         key, *[F.when(F.array_contains("carried", f), F.col(f)).alias(f) for f in fields], modified,
         *[F.when(F.array_contains("carried", f), ordering).alias(provenance_column(f)) for f in fields])

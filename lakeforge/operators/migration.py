@@ -28,6 +28,31 @@ def reconcile_counts(pairs: dict[str, tuple[DataFrame, DataFrame | None]]) -> Da
                        F.coalesce(F.col("source_rows") == F.col("target_rows"), F.lit(False)).alias("matched"))
 
 
+def find_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between ``source`` and its copy: ``(key, source_rows, target_rows, changed_columns)``.
+
+    One aggregation over both sides: per key the rows of each side and, per
+    column, the least and greatest 64-bit hash of its values, which are equal
+    just when all values are.  NULL equals only NULL, a column that one side
+    lacks is NULL there, and the order of rows does not matter.  Hashes keep
+    the shuffle narrow however wide the values are.
+    """
+    columns = sorted({*source.columns, *target.columns} - {key})
+    # The second hash argument keeps NULL apart from every value's hash.
+    mark = lambda name: F.xxhash64(F.col(f"`{name}`"), F.col(f"`{name}`").isNull())
+    both = source.withColumn("_copy", F.lit(False)).unionByName(target.withColumn("_copy", F.lit(True)), allowMissingColumns=True)
+    hashed = both.select(key, "_copy", *[mark(name).alias(f"h{i}") for i, name in enumerate(columns)])
+    counted = hashed.groupBy(key).agg(
+        F.count_if(~F.col("_copy")).alias("source_rows"), F.count_if("_copy").alias("target_rows"),
+        *[(F.min(f"h{i}") != F.max(f"h{i}")).alias(f"c{i}") for i in range(len(columns))])
+    changed = F.array_compact(F.array(*[F.when(F.col(f"c{i}"), F.lit(name)) for i, name in enumerate(columns)])) \
+        if columns else F.array().cast("array<string>")
+    on_both = (F.col("source_rows") > 0) & (F.col("target_rows") > 0)
+    return (counted.select(key, "source_rows", "target_rows",
+                           F.when(on_both, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+            .where((F.col("source_rows") != F.col("target_rows")) | (F.size("changed_columns") > 0)))
+
+
 def is_data_file(key) -> "F.Column":
     """Keys of Parquet data files: not markers, checksums, or leftovers of failed writes."""
     last = F.element_at(F.split(key, "/"), -1)

@@ -8,11 +8,12 @@ their output in a new folder under the session's checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators import merge, projections, sales
+from lakeforge.operators import history, merge, projections, sales
 from lakeforge.session import materialize, run_dir, table
 from lakeforge.sources import crm, tables
 
@@ -141,6 +142,20 @@ def sync_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.stage_report(synced["crm_opportunity"], synced["crm_quote"], synced["crm_order"], fanout=True)
 
 
+def opportunity_stage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods every opportunity spent in each stage, from its stored row and all landed changes."""
+    changes = crm.ingest_records(table(spark, tables_dir, "crm_pages"), "Opportunity").records
+    return history.value_periods(_stored(spark, tables_dir, "Opportunity"), changes, "StageName", crm.KEY, crm.MODIFIED)
+
+
+def sync_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late changes of each object arrive, and what share of the late ones comes after newer values."""
+    changes = projections.modified_since(crm.change_times(table(spark, tables_dir, "crm_pages")), SYNC_AS_OF, SYNC_DAYS, crm.MODIFIED)
+    stored = [table(spark, tables_dir, name).select(F.lit(object_name).alias("object_name"), crm.KEY, crm.MODIFIED)
+              for object_name, name in crm.OBJECT_TABLES.items()]
+    return history.arrival_report(reduce(DataFrame.unionByName, stored), changes)
+
+
 # Reference SQL (DuckDB) for the report queries over the same tables.
 SALES_BY_STAGE_SQL = """
 SELECT o.StageName,
@@ -291,3 +306,39 @@ LEFT JOIN sq q ON q.OpportunityId = o.Id
 LEFT JOIN sr r ON r.OpportunityId = o.Id
 GROUP BY o.StageName
 """
+
+OPPORTUNITY_STAGE_HISTORY_SQL = records_sql("Opportunity") + r""",
+o AS (SELECT Id, StageName, LastModifiedDate AS since, 0 AS is_change, NULL::TIMESTAMPTZ AS fetched_at, NULL::BIGINT AS page_id,
+             NULL::INTEGER AS record_idx FROM crm_opportunity
+      UNION ALL
+      SELECT Id, StageName, LastModifiedDate, 1, fetched_at, page_id, record_idx FROM t
+      WHERE coalesce(Id, '') <> '' AND LastModifiedDate IS NOT NULL AND list_contains(list_transform(
+          string_split(regexp_extract(query, '(?i)^\s*select\s+(.*?)\s+from\s', 1), ','), lambda x: trim(x)), 'StageName')),
+i AS (SELECT Id, StageName, since FROM o
+      QUALIFY row_number() OVER (PARTITION BY Id, since ORDER BY is_change DESC, fetched_at DESC, page_id DESC, record_idx DESC) = 1),
+s AS (SELECT * FROM i WINDOW w AS (PARTITION BY Id ORDER BY since)
+      QUALIFY row_number() OVER w = 1 OR StageName IS DISTINCT FROM lag(StageName) OVER w)
+SELECT Id, StageName, since AS valid_from, lead(since) OVER (PARTITION BY Id ORDER BY since) AS valid_to FROM s
+"""
+
+
+def _arrivals_sql(object_name: str) -> str:
+    return records_sql(object_name) + f"""
+SELECT '{object_name}' AS object_name, Id, LastModifiedDate AS at, fetched_at, page_id, record_idx FROM t
+WHERE coalesce(Id, '') <> '' AND LastModifiedDate > TIMESTAMPTZ '2026-03-03 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY Id, LastModifiedDate ORDER BY fetched_at, page_id, record_idx) = 1"""
+
+
+SYNC_LAG_SQL = f"""
+WITH c AS ({" UNION ALL ".join(f"SELECT * FROM ({_arrivals_sql(name)})" for name in crm.OBJECT_TABLES)}),
+s AS ({" UNION ALL ".join(f"SELECT '{name}' AS object_name, Id, LastModifiedDate AS at FROM {stored}" for name, stored in crm.OBJECT_TABLES.items())}),
+j AS (SELECT c.object_name, epoch_us(c.fetched_at) / 1e6 - epoch_us(c.at) / 1e6 AS delay,
+             coalesce(s.at > c.at, false) OR coalesce(max(c.at) OVER (PARTITION BY c.object_name, c.Id ORDER BY fetched_at, page_id, record_idx
+                                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > c.at, false) AS lost
+      FROM c LEFT JOIN s ON s.object_name = c.object_name AND s.Id = c.Id)
+SELECT object_name, count(*) FILTER (WHERE NOT lost) AS applied_changes, avg(delay) FILTER (WHERE NOT lost) AS mean_delay_seconds,
+       max(delay) FILTER (WHERE NOT lost) AS max_delay_seconds, count(*) FILTER (WHERE delay > 604800) AS late_changes,
+       count(*) FILTER (WHERE delay > 604800 AND lost) AS late_lost,
+       count(*) FILTER (WHERE delay > 604800 AND lost) / nullif(count(*) FILTER (WHERE delay > 604800), 0) AS late_lost_share
+FROM j GROUP BY object_name
+"""

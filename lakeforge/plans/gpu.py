@@ -23,6 +23,11 @@ def gpu_capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gpu.gpu_capacity_report(table(spark, tables_dir, "gpu_telemetry"))
 
 
+def gpu_idle_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each device sat idle, from first to last idle reading."""
+    return gpu.idle_periods(table(spark, tables_dir, "gpu_telemetry"))
+
+
 _DISTINCT_SAMPLES_SQL = """
 s AS (SELECT sample_id, host, ts, raw FROM gpu_telemetry
       QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at) = 1),"""
@@ -83,3 +88,13 @@ SELECT host, date_trunc('hour', ts) AS hour, count(DISTINCT sample_id) AS sample
        count(*) FILTER (WHERE error IS NULL AND utilization < 50) AS idle_readings
 FROM d GROUP BY host, date_trunc('hour', ts)
 """
+
+GPU_IDLE_PERIODS_SQL = "WITH " + _DISTINCT_SAMPLES_SQL + _DEVICES_SQL + """,
+n AS (SELECT host, gpu_id, sample_id, ts, utilization < 50 AS idle,
+             row_number() OVER (PARTITION BY host, gpu_id ORDER BY ts, sample_id)
+             - row_number() OVER (PARTITION BY host, gpu_id, utilization < 50 ORDER BY ts, sample_id) AS run
+      FROM d WHERE error IS NULL)
+SELECT host, gpu_id, arg_min(sample_id, struct_pack(ts := ts, s := sample_id)) AS first_sample_id, min(ts) AS started_at,
+       max(ts) AS ended_at, count(*) AS readings
+FROM n WHERE idle GROUP BY host, gpu_id, run
+"""

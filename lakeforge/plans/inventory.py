@@ -74,7 +74,7 @@ def discover_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
-def _latest_sql(service: str, shape: str, array: str, columns: dict[str, str]) -> str:
+def _latest_sql(service: str, shape: str, array: str, columns: dict[str, str], unnamed: bool = True) -> str:
     cols = ", ".join(f"e.{src} AS {dst}" for dst, src in columns.items())
     key = next(iter(columns))
     return f"""
@@ -82,9 +82,9 @@ WITH p AS (SELECT page_id, account_id, region, fetched_at, json_transform(body,
            FROM inventory_pages WHERE service = '{service}' AND error IS NULL AND json_valid(body)),
 x AS (SELECT page_id, account_id, region, fetched_at, unnest(j.{array}) AS e,
              generate_subscripts(j.{array}, 1) AS pos FROM p),
-y AS (SELECT account_id, region, {cols}, fetched_at, page_id, pos FROM x)
-SELECT account_id, region, {", ".join(columns)} FROM y WHERE {key} IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY account_id, region, {key} ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+y AS (SELECT account_id, region, {cols}, e IS NOT NULL AS whole, fetched_at, page_id, pos FROM x)
+SELECT account_id, region, {", ".join(columns)} FROM y WHERE {'whole' if unnamed else f'{key} IS NOT NULL'}
+QUALIFY {key} IS NULL OR row_number() OVER (PARTITION BY account_id, region, {key} ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
 """
 
 
@@ -102,7 +102,7 @@ FLATTEN_DATABASES_SQL = _latest_sql(
     "DBInstances", {"db_instance_id": "DBInstanceIdentifier", "engine": "Engine", "status": "DBInstanceStatus"})
 FLATTEN_FUNCTIONS_SQL = _latest_sql(
     "lambda", '{"Functions": [{"FunctionName": "VARCHAR", "Runtime": "VARCHAR"}]}',
-    "Functions", {"function_name": "FunctionName", "runtime": "Runtime"})
+    "Functions", {"function_name": "FunctionName", "runtime": "Runtime"}, unnamed=False)
 FLATTEN_ALARMS_SQL = _latest_sql(
     "cloudwatch", '{"MetricAlarms": [{"AlarmName": "VARCHAR", "StateValue": "VARCHAR"}]}',
     "MetricAlarms", {"alarm_name": "AlarmName", "state": "StateValue"})
@@ -126,8 +126,8 @@ r AS (SELECT page_id, account_id, region, fetched_at, unnest(j.Reservations) AS
 i AS (SELECT page_id, account_id, region, fetched_at, r_pos, unnest(r.Instances) AS i,
              generate_subscripts(r.Instances, 1) AS i_pos FROM r)
 SELECT account_id, region, i.InstanceId AS instance_id, i.InstanceType AS type, i.State.Name AS state
-FROM i WHERE i.InstanceId IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY account_id, region, i.InstanceId
+FROM i WHERE i IS NOT NULL
+QUALIFY i.InstanceId IS NULL OR row_number() OVER (PARTITION BY account_id, region, i.InstanceId
                            ORDER BY fetched_at DESC, page_id DESC, r_pos DESC, i_pos DESC) = 1
 """
 

@@ -113,3 +113,18 @@ def test_mistyped_fields_cost_no_other_instance(spark):
     got = sorted((r.instance_id, r.type, r.state) for r in inventory.flatten_instances(pages).collect())
     assert got == [("a", None, None), ("b", None, "running"), ("c", "m5", None)]
     assert [r.page_id for r in inventory.error_rows(pages).collect()] == [2]
+
+
+def test_resources_without_an_id_are_kept(spark):
+    bodies = [("ec2", '{"Reservations": [{"Instances": [{"InstanceType": "m5"}, {"InstanceId": "i-1"}, null, {"State": {"Name": "x"}}]}]}'),
+              ("rds", '{"DBInstances": [{"Engine": "pg"}, {"Engine": "pg"}]}'), ("cloudwatch", '{"MetricAlarms": [{"StateValue": "OK"}]}'),
+              ("s3", '{"Buckets": [{"Name": null}, {"Name": "b"}]}')]
+    pages = spark.createDataFrame([(i, "1", service, "r", 1, i, body, None) for i, (service, body) in enumerate(bodies)],
+                                  "page_id long, account_id string, service string, region string, page_no int, fetched_at int, body string, error string")
+    rows = inventory.flatten_instances(pages).collect()
+    assert sorted((r.instance_id or "", r.type or "", r.state or "") for r in rows) == [("", "", "x"), ("", "m5", ""), ("i-1", "", "")]
+    assert inventory.flatten_databases(pages).count() == 2 and inventory.flatten_alarms(pages).count() == 1
+    resources = inventory.resource_rows(pages)
+    assert resources.count() == 7
+    counts = {r.service: (r.resource_count, r.resource_ids) for r in inventory.service_inventory(resources).collect()}
+    assert counts == {"ec2": (1, ["i-1"]), "rds": (0, []), "cloudwatch": (0, []), "s3": (1, ["b"])}
