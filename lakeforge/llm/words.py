@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 60_000
 SHINGLE_BITS = 48
 
@@ -109,7 +109,7 @@ def hashed_words(texts: pa.Array, between: np.ndarray = SPACES) -> Iterator[Word
         after[:-1] = ~word[1:]
         start = np.flatnonzero(word & (before | breaks[:-1]))
         end = np.flatnonzero(word & (after | breaks[1:])) + 1
-        bits = max(len(part), 1 << 21).bit_length()
+        bits = max(len(part), CHUNK_BYTES).bit_length()
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(_BYTE[part] * _powers(_BASE, bits)[:len(part)], out=sums[1:])
         hashes = (sums[end] - sums[start]) * _powers(_BASE_INVERSE, bits)[start]
