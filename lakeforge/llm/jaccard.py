@@ -31,7 +31,8 @@ from lakeforge.llm.words import SHINGLE_BITS, mix, segment_sums, shingle_sets
 from lakeforge.session import materialize, run_dir, ship_package, table
 
 LARGEST_LIGHT = 40
-BLOCK_SETS = 1024
+BLOCK_SETS = 4096
+STRIP_SETS = 256
 HUB_SETS = 32
 FILTER_SLOTS = 1 << 18
 LISTING_COST = 4
@@ -171,17 +172,20 @@ def count_links(block: pa.Table, percent: int) -> pa.Table:
     holder, lists = holder[common], lists[common]
     lists = np.cumsum(np.concatenate(([0], lists[1:] != lists[:-1]))) if len(lists) else lists
     overlap = np.zeros((len(ids), len(ids)), dtype=np.float32)
-    width = 4096
+    width = 1024
     for low in range(0, int(lists[-1]) + 1 if len(lists) else 0, width):
         part = slice(*np.searchsorted(lists, [low, low + width]))
         held = np.zeros((len(ids), width), dtype=np.float32)
         held[holder[part], lists[part] - low] = 1
         overlap += held @ held.T
-    linked = 100 * overlap >= percent * (n[:, None] + n[None, :] - overlap)
-    np.fill_diagonal(linked, True)
+    strips = [slice(at, at + STRIP_SETS) for at in range(0, len(ids), STRIP_SETS)]
+    # Strips keep the comparison of sizes, in wider numbers than the overlaps, small.
+    linked = [100 * overlap[own] >= percent * (n[own, None] + n[None, :] - overlap[own]) for own in strips]
+    del overlap
     label = np.arange(len(ids))
     while True:
-        lower = np.where(linked, label[None, :], len(ids)).min(axis=1)
+        lower = np.concatenate([np.where(links, label[None, :], len(ids)).min(axis=1) for links in linked]) if strips else label
+        lower = np.minimum(lower, label)
         lower = lower[lower]
         if (lower == label).all():
             break
