@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_COLUMNS = ["StageName", "total_opportunities", "total_opportunity_amount", "total_quotes",
+REPORT_COLUMNS = ["total_opportunities", "total_opportunity_amount", "total_quotes",
                   "total_quote_value", "total_orders", "total_order_revenue"]
 
 
@@ -39,18 +39,19 @@ def _children_per_opportunity(children: DataFrame, value: str, prefix: str) -> D
             .agg(F.count("Id").alias(f"{prefix}_n"), F.sum(value).alias(f"{prefix}_sum")))
 
 
-def stage_report(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame, fanout: bool = True) -> DataFrame:
-    """Opportunities, quotes and orders by ``StageName``.
+def stage_report(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame, fanout: bool = True,
+                 by: tuple[str, ...] = ("StageName",)) -> DataFrame:
+    """Opportunities, quotes and orders by ``StageName``, or by the opportunity columns in ``by``.
 
     ``fanout=True`` gives the sums over the rows of the left join, as the
     original report computes them; ``fanout=False`` sums every entity once.
-    Counts are of distinct Ids either way; a NULL stage is its own group.
+    Counts are of distinct Ids either way; NULL is a group of its own.
     """
-    opp = opportunities.select("Id", "StageName", "Amount")
+    opp = opportunities.select("Id", *by, "Amount")
     q = _children_per_opportunity(quotes, "TotalPrice", "q")
     o = _children_per_opportunity(orders, "TotalAmount", "o")
     joined = (opp.join(q, opp.Id == q.q_opp, "left").join(o, opp.Id == o.o_opp, "left")
-              .select("Id", "StageName", "Amount",
+              .select("Id", *by, "Amount",
                       F.coalesce("q_n", F.lit(0)).alias("q_n"), "q_sum",
                       F.coalesce("o_n", F.lit(0)).alias("o_n"), "o_sum"))
     if fanout:
@@ -61,11 +62,11 @@ def stage_report(opportunities: DataFrame, quotes: DataFrame, orders: DataFrame,
         order_revenue = F.col("o_sum") * rows_q
     else:
         amount, quote_value, order_revenue = F.col("Amount"), F.col("q_sum"), F.col("o_sum")
-    return (joined.groupBy("StageName")
+    return (joined.groupBy(*by)
             .agg(F.count("Id").alias("total_opportunities"),
                  F.sum(amount).alias("total_opportunity_amount"),
                  F.sum("q_n").cast("bigint").alias("total_quotes"),
                  F.sum(quote_value).alias("total_quote_value"),
                  F.sum("o_n").cast("bigint").alias("total_orders"),
                  F.sum(order_revenue).alias("total_order_revenue"))
-            .select(*REPORT_COLUMNS))
+            .select(*by, *REPORT_COLUMNS))

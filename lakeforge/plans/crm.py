@@ -48,6 +48,12 @@ def sales_by_stage_true_totals(spark: SparkSession, tables_dir: str) -> DataFram
                               table(spark, tables_dir, "crm_order"), fanout=False)
 
 
+def opportunity_funnel_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage report split by the opportunities' accounts."""
+    return sales.stage_report(table(spark, tables_dir, "crm_opportunity"), table(spark, tables_dir, "crm_quote"),
+                              table(spark, tables_dir, "crm_order"), by=("AccountId", "StageName"))
+
+
 def select_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts projected to the default fields, Id and Name."""
     return projections.select_fields(table(spark, tables_dir, "crm_account"))
@@ -171,6 +177,8 @@ LEFT JOIN crm_order r ON r.OpportunityId = o.Id
 GROUP BY o.StageName
 """
 
+OPPORTUNITY_FUNNEL_BY_ACCOUNT_SQL = SALES_BY_STAGE_SQL.replace("o.StageName", "o.AccountId, o.StageName")
+
 SALES_BY_STAGE_TRUE_TOTALS_SQL = """
 WITH q AS (SELECT OpportunityId, count(*) AS n, sum(TotalPrice) AS s FROM crm_quote
            WHERE OpportunityId IS NOT NULL GROUP BY OpportunityId),
