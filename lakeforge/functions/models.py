@@ -101,27 +101,51 @@ def sentence_spans(text: str) -> list[tuple[int, int]]:
     return [(s, e) for s, e in spans if text[s:e].strip()]
 
 
-class LeadSummarizer:
-    """Stand-in summariser: leading sentences of each input within ``max_words`` words (at least ``min_words``)."""
+class CentralitySummarizer:
+    """Extractive summariser: the sentences most like the others of their text, in text order.
 
-    def __init__(self, min_words: int = 30, max_words: int = 130):
-        self.min_words, self.max_words = min_words, max_words
+    Sentences are joined by the cosine of their word counts, weighted by how
+    few sentences hold a word; a random walk over this graph ranks them.  They
+    are taken in rank order until ``min_words`` are reached, as long as they
+    fit in ``max_words``; equal ranks go to the earlier sentence.
+    """
+
+    def __init__(self, min_words: int = 30, max_words: int = 130, damping: float = 0.85):
+        self.min_words, self.max_words, self.damping = min_words, max_words, damping
+
+    def ranks(self, sentences: list[str]) -> np.ndarray:
+        number: dict[str, int] = {}
+        places = [(row, number.setdefault(w, len(number))) for row, s in enumerate(sentences) for w in words(s)]
+        counts = np.zeros((len(sentences), len(number) or 1))
+        for row, column in places:
+            counts[row, column] += 1
+        weighted = counts * np.log1p(len(sentences) / np.maximum((counts > 0).sum(axis=0), 1))
+        weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
+        alike = weighted @ weighted.T
+        np.fill_diagonal(alike, 0)
+        total = alike.sum(axis=1, keepdims=True)
+        steps = np.where(total > 0, alike / np.maximum(total, 1e-12), 1 / len(sentences))
+        rank = np.full(len(sentences), 1 / len(sentences))
+        for _ in range(50):
+            rank = (1 - self.damping) / len(sentences) + self.damping * rank @ steps
+        return rank
 
     def summarize(self, texts: list[str | None]) -> list[str]:
         out = []
         for text in texts:
-            text = text or ""
+            sentences = [text[s:e].split() for s, e in sentence_spans(text or "")]
+            if not sentences:
+                out.append("")
+                continue
             picked, count = [], 0
-            for s, e in sentence_spans(text):
-                n = len(text[s:e].split())
-                if picked and count + n > self.max_words:
-                    break
-                picked.append(text[s:e].strip())
-                count += n
+            for at in np.argsort(-np.round(self.ranks([" ".join(s) for s in sentences]), 9), kind="stable"):
+                if count + len(sentences[at]) <= self.max_words:
+                    picked.append(at)
+                    count += len(sentences[at])
                 if count >= self.min_words:
                     break
-            summary = " ".join(picked)
-            out.append(" ".join(summary.split()[: self.max_words]))
+            # Only sentences longer than a whole summary were found: the first one is cut.
+            out.append(" ".join(w for at in sorted(picked) for w in sentences[at]) or " ".join(sentences[0][:self.max_words]))
         return out
 
 

@@ -69,7 +69,7 @@ def sentiment(docs: DataFrame, key: str = "doc_id", text_col: str = "text", fact
     return docs.select(key, score(F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, chars)).alias("sentiment"))
 
 
-def summarize(docs: DataFrame, key: str = "doc_id", text_col: str = "text", factory=models.LeadSummarizer) -> DataFrame:
+def summarize(docs: DataFrame, key: str = "doc_id", text_col: str = "text", factory=models.CentralitySummarizer) -> DataFrame:
     """``(key, summary)``: each 1024-character slice summarised, summaries joined by one space in order."""
     ship_package(docs.sparkSession)
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeforge.functions.textsplit import recursive_chunks
-from lakeforge.operators import prompts, text
+from lakeforge.operators import inference, prompts, text
 from lakeforge.plans import text as text_plans
 from tests.conftest import same_rows
 
@@ -111,3 +111,16 @@ def test_sentences_keep_control_characters_and_know_closing_brackets(spark):
     docs = spark.createDataFrame([(1, "a\x00b. 「go!」 Then"), (2, None), (3, " \n ")], "doc_id long, text string")
     rows = sorted(tuple(r) for r in text.split_sentences(docs).collect())
     assert rows == [(1, 0, "a\x00b."), (1, 1, "「go!」"), (1, 2, "Then")]
+
+
+def test_a_key_sentence_at_the_end_can_be_chosen(spark):
+    # Made-up sentences; the last one shares words with all the others.
+    key = ("The harbour council voted to rebuild the old bridge, reopen the market and pay for the boats, after a winter in which the river "
+           "had risen over all of them twice.")
+    parts = ["Lunch was late.", "The old bridge had stood for a century.", "Rain again.", "The market stayed shut all winter.",
+             "The boats were lost when the river rose.", "Someone sang.", key]
+    docs = [(1, " ".join(parts)), (2, None), (3, ""), (4, "word " * 150), (5, "One. Two.")]
+    found = {r.doc_id: r.summary for r in inference.summarize(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found[1] == key
+    assert found[2] == found[3] == "" and found[5] == "One. Two."
+    assert len(found[4].split()) == 130
