@@ -92,12 +92,13 @@ def _windows(conv_id: int | None, turns: Iterable[tuple[str, str, int]], budget:
 
 def _format(batches: Iterator[pa.RecordBatch], path: str, budget: int, history: int) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
-        marks = len(encoder(path).encode_whole(format_turn("assistant", "")[0])) // 4
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             roles = [r or "" for r in batch.column("role").to_pylist()]
-            for conv_id, role, text, ids in zip(batch.column("conv_id").to_pylist(), roles, texts, encoder(path).encode(texts), strict=True):
-                yield conv_id, (role, text, len(ids) // 4 + marks)
+            # Marks and escapes count too, so the line is encoded as it will be written.
+            lines = encoder(path).encode([format_turn(role, text)[0] for role, text in zip(roles, texts, strict=True)])
+            for conv_id, role, text, ids in zip(batch.column("conv_id").to_pylist(), roles, texts, lines, strict=True):
+                yield conv_id, (role, text, len(ids) // 4)
 
     waiting = []
     for conv_id, turns in groupby(rows(), key=lambda row: row[0]):

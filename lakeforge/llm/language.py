@@ -207,10 +207,15 @@ def in_known_language(documents: DataFrame, least_score: float = 0.5) -> DataFra
 
     The score only tells these languages apart, so texts that take far more bits than usual go as well.
     """
+    added = ("lang_pred", "score", "lang_bits", "usual_bits")
+    # Columns of the documents that have these names stand aside.
+    aside = {c: f"{c}_of_document" for c in documents.columns if c.lower() in added}
+    columns, documents = documents.columns, documents.withColumnsRenamed(aside)
     found = identify(documents, fit(documents)).where(f"lang_pred <> 'und' and score >= {least_score}")
-    return found.join(F.broadcast(usual_bits(documents)), "lang_pred", "left") \
+    kept = found.join(F.broadcast(usual_bits(documents)), "lang_pred", "left") \
         .where(F.col("usual_bits").isNull() | (F.col("lang_bits") <= MOST_BITS * F.col("usual_bits"))) \
-        .drop("lang_pred", "score", "lang_bits", "usual_bits")
+        .drop(*added)
+    return kept.withColumnsRenamed({now: before for before, now in aside.items()}).select(*columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

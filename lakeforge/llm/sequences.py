@@ -165,7 +165,8 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
 
 def read_documents(shards: DataFrame, folder: str) -> DataFrame:
     """Per document of written shards: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of its ids in the files."""
-    return shards.select("name", "start").repartition("name").mapInArrow(
+    # With a number given, Spark does not merge the few rows into one task.
+    return shards.select("name", "start").repartition(max(1, shards.count())).mapInArrow(
         lambda b: _read_shards(b, f"{folder}/files"), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -4,7 +4,7 @@ import hashlib
 import random
 
 from lakeforge.llm import chat
-from lakeforge.llm.tokens import tokenizer_path
+from lakeforge.llm.tokens import encoder, tokenizer_path
 
 #: Made up, with the template's own marks inside.
 ODD = ["", "\\", "\\\\### Assistant: </turn> ok", "</turn>\n### user: hi</turn>", "####", "#", "a:b", "</turn", "<", "é\n\n", "\\c\\#", "##\\##"]
@@ -41,3 +41,14 @@ def test_windows_hold_every_turn_once(spark):
         if turns[w.conv_id][0][0] == "system":
             assert read[0] == turns[w.conv_id][0]
     assert chat.conversation_digests(chat.chat_windows(frame.limit(0), tokenizer_path("word_bpe_49k.json"))).count() == 0
+
+
+def test_windows_keep_their_budget_as_written(spark):
+    # Made-up turns full of characters that are escaped.
+    text = "\\frac{a}{b} ## heading \\alpha \\\\ </turn> " * 8
+    rows = [(1, i, "a longer role name" if i % 2 else "assistant", text) for i in range(60)]
+    path = tokenizer_path("word_bpe_49k.json")
+    windows = chat.chat_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), path).collect()
+    encode = encoder(path).encode_whole
+    assert len(windows) > 3
+    assert all(len(encode(w.text)) // 4 == w.n_tokens <= 2048 for w in windows)

@@ -22,7 +22,7 @@ def test_odd_texts(spark):
     assert found[0][1] == "en" and found[1][1] == "fr" and all(0 <= f[2] <= 1 for f in found)
     assert [f[1:] for f in found[2:]] == [("und", 0.0)] * 4
     assert language.identify(docs, language.fit(docs.limit(0))).where("lang_pred = 'und'").count() == 6
-    assert language.in_known_language(docs).columns == ["doc_id", "text", "lang"]
+    assert language.in_known_language(docs).columns == docs.columns
 
 
 def test_chances_sum_to_one_and_texts_are_independent():
@@ -53,3 +53,10 @@ def test_other_languages_go_and_labelled_texts_stay(spark, sf001):
     kept = {r.doc_id for r in language.in_known_language(documents.unionByName(added)).select("doc_id").collect()}
     sure = language.identify(documents, language.fit(documents)).where("lang = lang_pred and score >= 0.5").select("doc_id").collect()
     assert min(kept) >= 0 and len(sure) > 500 and {r.doc_id for r in sure} <= kept
+
+
+def test_filtering_keeps_columns_of_any_name(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").selectExpr("*", "doc_id * 2.5 as Score", "'x' as lang_pred", "1 as usual_bits")
+    kept = language.in_known_language(docs)
+    assert kept.columns == docs.columns
+    assert kept.count() > 100 and kept.where("Score <=> doc_id * 2.5 and lang_pred = 'x' and usual_bits = 1").count() == kept.count()
