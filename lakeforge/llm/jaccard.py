@@ -277,10 +277,11 @@ def jaccard_components(documents: DataFrame, n_words: int = 5, percent: int = 80
     ship_package(spark)
     root = run_dir(spark, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    hashed = materialize(documents.mapInArrow(
+    # Shingles are found twice rather than stored, as they take more room than the texts.
+    hashed = documents.mapInArrow(
         lambda b: _set_rows(b, n_words, percent),
-        "doc_id long, n_shingles long, set_id long, sample array<long>, whole array<long>"), f"{root}/rows")
-    rows = hashed.select("doc_id", "n_shingles", "set_id")
+        "doc_id long, n_shingles long, set_id long, sample array<long>, whole array<long>")
+    rows = materialize(hashed.select("doc_id", "n_shingles", "set_id"), f"{root}/rows")
     linkable = "doc_id is not null and n_shingles > 0"
     full = rows.where(linkable)
     smallest = -(-percent // (100 - percent)) if percent < 100 else 1
