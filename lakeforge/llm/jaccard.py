@@ -25,13 +25,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from lakeforge.llm.components import connected_components
 from lakeforge.llm.words import SHINGLE_BITS, mix, segment_sums, shingle_sets
 from lakeforge.session import materialize, run_dir, ship_package, table
 
 LARGEST_LIGHT = 40
-BLOCK_SETS = 4096
+BLOCK_SETS = 2048
 STRIP_SETS = 256
 HUB_SETS = 32
 FILTER_SLOTS = 1 << 18
@@ -134,19 +135,21 @@ def heavy_families(sets: DataFrame, percent: int) -> DataFrame:
         F.struct(F.lit(0).alias("space"), F.col("sample").alias("shingles")),
         F.struct(F.lit(1).alias("space"), F.when(thin, F.col("whole")).alias("shingles")))
     listed = sets.select("set_id", allowed.alias("allowed"), F.explode(namespaces).alias("s"))
-    postings = listed.select("set_id", "allowed", F.size("s.shingles").alias("held"),
+    # A list may open for as many of a set's shared shingles as ``spare`` and their number add up to.
+    postings = listed.select("set_id", (F.col("allowed") + 1 - F.size("s.shingles")).alias("spare"),
                              F.explode("s.shingles").alias("shingle"), F.col("s.space").alias("space")) \
         .withColumn("shingle", F.col("shingle") + F.col("space") * F.lit(1 << SHINGLE_BITS)).drop("space")
     root = run_dir(sets.sparkSession, "lists")
     for step in range(LIST_ROUNDS):
         # A set with too many shingles of its own has no partner; without it, others may have none either.
         frequent = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        held = (postings.join(frequent, "shingle")
-                .groupBy("set_id", "allowed", "held", F.expr(f"shingle >> {SHINGLE_BITS}").alias("space"))
+        # Plain rows are shuffled, as lists that are begun before the shuffle take more room.
+        held = (postings.join(frequent, "shingle").repartition("set_id")
+                .groupBy("set_id", "spare", F.expr(f"shingle >> {SHINGLE_BITS}").alias("space"))
                 .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("s"))
-                .withColumn("open", F.expr("allowed + 1 - (held - size(s))")).where("open > 0"))
-        held = materialize(held.select("set_id", "allowed", "held", "open", F.col("s.shingle").alias("shingles")), f"{root}/{step}")
-        postings = held.select("set_id", "allowed", "held", F.explode("shingles").alias("shingle"))
+                .withColumn("open", F.expr("spare + size(s)")).where("open > 0"))
+        held = materialize(held.select("set_id", "spare", "open", F.col("s.shingle").alias("shingles")), f"{root}/{step}")
+        postings = held.select("set_id", "spare", F.explode("shingles").alias("shingle"))
     shared = held.select("set_id", F.explode(F.expr("slice(shingles, 1, int(open))")).alias("shingle"))
     centre = shared.groupBy("shingle").agg(F.min("set_id").alias("b"))
     edges = shared.join(centre, "shingle").select(F.col("set_id").alias("a"), "b")
@@ -162,9 +165,10 @@ def count_links(block: pa.Table, percent: int) -> pa.Table:
     ids, first = np.unique(ids, return_index=True)
     values = values.take(pa.array(first))
     n = np.diff(values.offsets.to_numpy())
-    holder = np.repeat(np.arange(len(ids)), n)
+    holder = np.repeat(np.arange(len(ids), dtype=np.int32), n)
     order = np.argsort(flat := values.flatten().to_numpy(), kind="stable")
     flat, holder = flat[order], holder[order]
+    del order, values
     new = np.concatenate(([True], flat[1:] != flat[:-1])) if len(flat) else np.zeros(0, bool)
     lists = np.cumsum(new) - 1
     lengths = np.bincount(lists)
@@ -195,13 +199,11 @@ def count_links(block: pa.Table, percent: int) -> pa.Table:
 
 
 def _member_sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    """The rows with their texts replaced by ``shingles``."""
     for batch in batches:
         for sets in shingle_sets(batch.column("text"), n_words):
-            rows = len(sets.offsets) - 1
-            yield pa.record_batch({
-                "set_id": batch.column("set_id").slice(sets.first_row, rows),
-                "family": batch.column("family").slice(sets.first_row, rows),
-                "shingles": pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values.view(np.int64))})
+            rows = batch.drop_columns(["text"]).slice(sets.first_row, len(sets.offsets) - 1)
+            yield rows.append_column("shingles", pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values.view(np.int64)))
 
 
 def _texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
@@ -233,15 +235,16 @@ def heavy_links(documents: DataFrame, sets: DataFrame, families: DataFrame, n_wo
                           f"{root}/members")
 
     def held(some: DataFrame) -> DataFrame:
-        texts = _texts_of(documents, some.select("doc_id", "set_id", "family"))
-        return texts.mapInArrow(lambda b: _member_sets(b, n_words), "set_id long, family long, shingles array<long>")
+        texts = _texts_of(documents, some)
+        columns = StructType([field for field in texts.schema if field.name != "text"]).add("shingles", ArrayType(LongType()))
+        return texts.mapInArrow(lambda b: _member_sets(b, n_words), columns)
 
     place = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     hub = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("members")) < HUB_SETS
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     link = lambda t: count_links(t, percent)
-    blocks = held(members).join(members.select("set_id", "members", "blocks"), "set_id").withColumn(
-        "block", F.explode(F.when(hub & (F.col("blocks") > 1), every_block).otherwise(F.array(place))))
+    blocks = held(members).select("family", "set_id", "shingles", F.explode(
+        F.when(hub & (F.col("blocks") > 1), every_block).otherwise(F.array(place))).alias("block"))
     first = materialize(blocks.groupBy("family", "block").applyInArrow(link, "a long, b long"), f"{root}/first")
 
     large = members.where("blocks > 1")
@@ -254,7 +257,7 @@ def heavy_links(documents: DataFrame, sets: DataFrame, families: DataFrame, n_wo
     large = large.join(largest, "family").withColumn("outside", F.expr("component <> largest"))
     spans = large.where("outside").groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("spans"))
     large = materialize(large.join(spans, "family"), f"{root}/large")
-    every = held(large).join(large.select("set_id", "blocks", "spans", "outside"), "set_id")
+    every = held(large.select("doc_id", "family", "set_id", "blocks", "spans", "outside"))
     span = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("spans"))
     cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("spans") - 1), lambda s: F.struct(s.alias("span"), place.alias("block")))
     own = F.transform(every_block, lambda b: F.struct(span.alias("span"), b.alias("block")))
