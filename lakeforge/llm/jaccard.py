@@ -32,8 +32,10 @@ from lakeforge.llm.words import SHINGLE_BITS, mix, segment_sums, shingle_sets
 from lakeforge.session import materialize, run_dir, ship_package, table
 
 LARGEST_LIGHT = 40
-BLOCK_SETS = 2048
+BLOCK_SETS = 3072
 STRIP_SETS = 256
+#: A list is long if it holds more than one in this many sets of a block.
+LONG_LISTS = 16
 HUB_SETS = 32
 FILTER_SLOTS = 1 << 18
 LISTING_COST = 4
@@ -159,7 +161,10 @@ def heavy_families(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def count_links(block: pa.Table, percent: int) -> pa.Table:
-    """Stars over the linked sets of one block, from overlaps counted along inverted lists."""
+    """Stars over the linked sets of one block, from overlaps counted along inverted lists.
+
+    Short lists are walked pair by pair; long ones are multiplied as matrices.
+    """
     ids = block.column("set_id").to_numpy()
     values = block.column("shingles").combine_chunks()
     ids, first = np.unique(ids, return_index=True)
@@ -169,23 +174,33 @@ def count_links(block: pa.Table, percent: int) -> pa.Table:
     order = np.argsort(flat := values.flatten().to_numpy(), kind="stable")
     flat, holder = flat[order], holder[order]
     del order, values
-    new = np.concatenate(([True], flat[1:] != flat[:-1])) if len(flat) else np.zeros(0, bool)
-    lists = np.cumsum(new) - 1
-    lengths = np.bincount(lists)
-    common = lengths[lists] > 1
-    holder, lists = holder[common], lists[common]
-    lists = np.cumsum(np.concatenate(([0], lists[1:] != lists[:-1]))) if len(lists) else lists
+    starts = np.flatnonzero(np.concatenate(([True], flat[1:] != flat[:-1]))) if len(flat) else np.zeros(0, np.int64)
+    del flat
+    lengths = np.diff(np.append(starts, len(holder)))
+    behind = np.repeat(starts + lengths, lengths) - np.arange(len(holder)) - 1
+    long = lengths * LONG_LISTS > len(ids)
     overlap = np.zeros((len(ids), len(ids)), dtype=np.float32)
+    cells, step = overlap.reshape(-1), 1
+    at = np.flatnonzero(np.repeat(~long, lengths) & (behind > 0))
+    while len(at):
+        one, other = holder[at].astype(np.int64), holder[at + step].astype(np.int64)
+        np.add.at(cells, one * len(ids) + other, np.float32(1))
+        np.add.at(cells, other * len(ids) + one, np.float32(1))
+        at = at[behind[at] > step]
+        step += 1
+    holder = holder[np.repeat(long, lengths)]
+    lists = np.repeat(np.arange(long.sum()), lengths[long])
     width = 1024
-    for low in range(0, int(lists[-1]) + 1 if len(lists) else 0, width):
+    for low in range(0, int(long.sum()), width):
         part = slice(*np.searchsorted(lists, [low, low + width]))
         held = np.zeros((len(ids), width), dtype=np.float32)
         held[holder[part], lists[part] - low] = 1
-        overlap += held @ held.T
+        for row in range(0, len(ids), STRIP_SETS):
+            overlap[row:row + STRIP_SETS] += held[row:row + STRIP_SETS] @ held.T
     strips = [slice(at, at + STRIP_SETS) for at in range(0, len(ids), STRIP_SETS)]
     # Strips keep the comparison of sizes, in wider numbers than the overlaps, small.
     linked = [100 * overlap[own] >= percent * (n[own, None] + n[None, :] - overlap[own]) for own in strips]
-    del overlap
+    del overlap, cells
     label = np.arange(len(ids))
     while True:
         lower = np.concatenate([np.where(links, label[None, :], len(ids)).min(axis=1) for links in linked]) if strips else label

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from lakeforge.llm import jaccard
@@ -73,3 +74,21 @@ def test_nulls_repeats_and_clashing_columns(spark):
     found = sorted(((r.doc_id or -1, r.n_shingles, r.component_id) for r in jaccard.jaccard_components(docs).collect()))
     assert found == [(-1, 1, None), (5, 1, 5), (5, 1, 5), (7, 0, 7)]
     assert jaccard.jaccard_components(docs.limit(0)).count() == 0
+
+
+def test_links_of_a_block_equal_brute_force():
+    draw = random.Random(8)
+    for n in (0, 1, 40, 120):
+        base = [{draw.randrange(5000) for _ in range(60)} for _ in range(12)]
+        # Lists of every length: shingles of one set, of one family and of all sets.
+        sets = [(draw.choice(base) ^ {draw.randrange(5000) for _ in range(draw.randrange(6))}) | set(range(9000, 9010)) for _ in range(n)]
+        block = pa.table({"set_id": pa.array(range(n), pa.int64()), "shingles": pa.array([sorted(s) for s in sets], pa.list_(pa.int64()))})
+        expected = list(range(n))
+        for a in range(n):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    low, high = sorted((expected[a], expected[b]))
+                    expected = [low if label == high else label for label in expected]
+        found = dict(zip(range(n), range(n)))
+        found.update(zip(*(c.to_pylist() for c in jaccard.count_links(block, 80).columns)))
+        assert list(found.values()) == expected
