@@ -10,7 +10,7 @@ report, the per-host latest sample, both partially aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.runs import equal_runs
@@ -127,11 +127,10 @@ def hourly_utilization(samples: DataFrame) -> DataFrame:
                     F.col("idle_readings").cast("bigint")))
 
 
-def idle_periods(samples: DataFrame) -> DataFrame:
-    """Per device the longest runs of successive idle readings, in order of sample time.
+def _idle_runs(samples: DataFrame) -> DataFrame:
+    """Per device the longest runs of successive idle readings; see ``equal_runs``.
 
-    Unreadable lines and time without samples do not end a period.  A busy
-    host's readings are searched day by day, then periods are joined at
+    A busy host's readings are searched day by day, then runs are joined at
     midnight.
     """
     day = F.date_trunc("day", "ts")
@@ -140,6 +139,37 @@ def idle_periods(samples: DataFrame) -> DataFrame:
                 .dropDuplicates(["host", "day", "sample_id"]))
     readings = (distinct.select("host", "day", F.struct("ts", "sample_id").alias("at"), F.inline(device_lines(F.col("raw"))))
                 .where("error is null").select("host", "gpu_id", "day", "at", (F.col("utilization") < IDLE_BELOW).alias("idle")))
-    return equal_runs(readings, ["host", "gpu_id"], "day", "at", "idle").where("idle").select(
+    return equal_runs(readings, ["host", "gpu_id"], "day", "at", "idle").where("idle")
+
+
+def idle_periods(samples: DataFrame) -> DataFrame:
+    """Per device the longest runs of successive idle readings, in order of sample time.
+
+    Unreadable lines and time without samples do not end a period.
+    """
+    return _idle_runs(samples).select(
         "host", "gpu_id", F.col("first.sample_id").alias("first_sample_id"), F.col("first.ts").alias("started_at"),
         F.col("last.ts").alias("ended_at"), F.col("n").alias("readings"))
+
+
+def fleet_idle_daily(samples: DataFrame) -> DataFrame:
+    """Per day with readings, the most and fewest devices that were idle at one time, and since when the most were.
+
+    A device stays idle from its first idle reading until its next busy one,
+    however long that takes.  The starts and ends of these spells are summed
+    per instant; days then start from the total of the days before, so each
+    day is counted on its own.  A day has no more rows than its sample times.
+    """
+    runs = _idle_runs(samples)
+    ends = F.array(F.struct(F.col("first.ts").alias("at"), F.lit(1).alias("step")), F.struct(F.col("next.ts").alias("at"), F.lit(-1).alias("step")))
+    readable = F.exists(device_lines(F.col("raw")), lambda d: d.error.isNull())
+    midnights = samples.where(readable).select(F.date_trunc("day", "ts").alias("at")).distinct().withColumn("step", F.lit(0))
+    steps = (runs.select(F.inline(ends)).where("at is not null").unionByName(midnights)
+             .groupBy("at").agg(F.sum("step").alias("step")).withColumn("day", F.to_date("at")))
+    # One row per day.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy("day").agg(F.sum("step").alias("total")).select(
+        "day", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried"))
+    idle = F.col("carried") + F.sum("step").over(Window.partitionBy("day").orderBy("at"))
+    return steps.join(days, "day").select("day", "at", idle.alias("idle")).groupBy("day").agg(
+        F.max("idle").alias("most_idle"), F.min_by("at", F.struct(-F.col("idle"), "at")).alias("most_idle_from"), F.min("idle").alias("least_idle"))

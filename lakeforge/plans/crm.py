@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators import history, merge, projections, sales
+from lakeforge.operators import history, merge, projections, references, sales
 from lakeforge.session import materialize, run_dir, table
 from lakeforge.sources import crm, tables
 
@@ -26,6 +26,11 @@ SYNC_AS_OF = dt.datetime(2026, 7, 1, tzinfo=UTC)
 SYNC_DAYS = 120
 
 
+# Fields that name a record of another object.
+REFERENCES = [("Contact", "AccountId", "Account"), ("Opportunity", "AccountId", "Account"), ("Quote", "OpportunityId", "Opportunity"),
+              ("Order", "AccountId", "Account"), ("Order", "OpportunityId", "Opportunity")]
+
+
 def _stored(spark: SparkSession, tables_dir: str, object_name: str) -> DataFrame:
     return table(spark, tables_dir, crm.OBJECT_TABLES[object_name]).select(*crm.snapshot_columns(object_name))
 
@@ -162,6 +167,14 @@ def sync_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.arrival_report(reduce(DataFrame.unionByName, stored), changes)
 
 
+def find_missing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and opportunities that synced records refer to but that are not stored: what to fetch next."""
+    synced = sync_all(spark, tables_dir, run_dir(spark, "sync_all"))
+    missing = references.missing_records({name: synced[stored] for name, stored in crm.OBJECT_TABLES.items()}, REFERENCES, crm.KEY)
+    return missing.select("object_name", crm.KEY, F.col("Contact").alias("contacts"), F.col("Opportunity").alias("opportunities"),
+                          F.col("Quote").alias("quotes"), F.col("Order").alias("orders"))
+
+
 # Reference SQL (DuckDB) for the report queries over the same tables.
 SALES_BY_STAGE_SQL = """
 SELECT o.StageName,
@@ -350,3 +363,18 @@ SELECT object_name, count(*) FILTER (WHERE NOT lost) AS applied_changes, avg(del
        count(*) FILTER (WHERE delay > 604800 AND lost) / nullif(count(*) FILTER (WHERE delay > 604800), 0) AS late_lost_share
 FROM j GROUP BY object_name
 """
+
+FIND_MISSING_RECORDS_SQL = f"""
+WITH a AS ({sync_sql("Account")}), c AS ({sync_sql("Contact")}), o AS ({sync_sql("Opportunity")}),
+     q AS ({sync_sql("Quote")}), r AS ({sync_sql("Order")}),
+n AS (SELECT 'Account' AS object_name, AccountId AS Id, 'c' AS kind FROM c
+      UNION ALL SELECT 'Account', AccountId, 'o' FROM o
+      UNION ALL SELECT 'Account', AccountId, 'r' FROM r
+      UNION ALL SELECT 'Opportunity', OpportunityId, 'q' FROM q
+      UNION ALL SELECT 'Opportunity', OpportunityId, 'r' FROM r)
+SELECT object_name, Id, count(*) FILTER (WHERE kind = 'c') AS contacts, count(*) FILTER (WHERE kind = 'o') AS opportunities,
+       count(*) FILTER (WHERE kind = 'q') AS quotes, count(*) FILTER (WHERE kind = 'r') AS orders
+FROM n
+WHERE Id <> '' AND (object_name, Id) NOT IN (SELECT ('Account', Id) FROM a UNION ALL SELECT ('Opportunity', Id) FROM o)
+GROUP BY object_name, Id
+"""

@@ -98,3 +98,20 @@ SELECT host, gpu_id, arg_min(sample_id, struct_pack(ts := ts, s := sample_id)) A
        max(ts) AS ended_at, count(*) AS readings
 FROM n WHERE idle GROUP BY host, gpu_id, run
 """
+
+
+def fleet_idle_gpus_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day the most and fewest devices of the fleet that were idle at one time, to place jobs over many hosts."""
+    return gpu.fleet_idle_daily(table(spark, tables_dir, "gpu_telemetry"))
+
+
+FLEET_IDLE_GPUS_DAILY_SQL = "WITH " + _DISTINCT_SAMPLES_SQL + _DEVICES_SQL + """,
+r AS (SELECT host, gpu_id, ts, arg_max(utilization, sample_id) < 50 AS idle FROM d WHERE error IS NULL GROUP BY host, gpu_id, ts),
+c AS (SELECT ts, CAST(idle AS INTEGER) - CAST(coalesce(lag(idle) OVER (PARTITION BY host, gpu_id ORDER BY ts), false) AS INTEGER) AS step FROM r
+      UNION ALL SELECT DISTINCT date_trunc('day', ts), 0 FROM r),
+n AS (SELECT ts, sum(step) AS step FROM c GROUP BY ts),
+i AS (SELECT ts, CAST(sum(step) OVER (ORDER BY ts) AS BIGINT) AS idle FROM n)
+SELECT CAST(date_trunc('day', ts) AS DATE) AS day, max(idle) AS most_idle,
+       arg_min(ts, struct_pack(idle := -idle, t := ts)) AS most_idle_from, min(idle) AS least_idle
+FROM i GROUP BY date_trunc('day', ts)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators import migration, projections
+from lakeforge.operators import compaction, migration, projections
 from lakeforge.session import run_dir, table
 from lakeforge.sources import tables
 
@@ -58,6 +58,11 @@ def storage_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migration.storage_inventory(table(spark, tables_dir, "storage_objects"))
 
 
+def plan_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small data files of every lakehouse folder, grouped into rewrites of at most 100 MB."""
+    return compaction.plan_compaction(table(spark, tables_dir, "storage_objects"))
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]

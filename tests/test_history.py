@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.operators import gpu, history, migration
+from lakeforge.operators.references import missing_records
 from lakeforge.operators.runs import equal_runs
 from lakeforge.plans import crm as crm_jobs
 from lakeforge.plans import gpu as gpu_jobs
@@ -21,7 +22,8 @@ START = dt.datetime(2026, 5, 1, tzinfo=UTC)
 
 @pytest.mark.parametrize("job, sql", [
     (crm_jobs.opportunity_stage_history, crm_jobs.OPPORTUNITY_STAGE_HISTORY_SQL), (crm_jobs.sync_lag, crm_jobs.SYNC_LAG_SQL),
-    (gpu_jobs.gpu_idle_periods, gpu_jobs.GPU_IDLE_PERIODS_SQL)])
+    (gpu_jobs.gpu_idle_periods, gpu_jobs.GPU_IDLE_PERIODS_SQL), (gpu_jobs.fleet_idle_gpus_daily, gpu_jobs.FLEET_IDLE_GPUS_DAILY_SQL),
+    (crm_jobs.find_missing_records, crm_jobs.FIND_MISSING_RECORDS_SQL)])
 def test_jobs_match_reference_sql(spark, sf001, duck001, job, sql):
     assert same_rows(job(spark, sf001).collect(), duck001.execute(sql).fetchall())
 
@@ -106,3 +108,23 @@ def test_differences_between_a_table_and_its_copy(spark):
     assert found == {"gone": (1, 0, []), "twice": (1, 2, ["b"]), "null": (1, 1, ["a", "b"]), "both": (1, 1, ["a"]), "extra": (0, 1, [])}
     assert migration.find_differences(source, source.orderBy(F.rand(1)), "Id").count() == 0
     assert {r.Id for r in migration.find_differences(source, source.drop("a"), "Id").collect()} == {"gone", "twice", "null", "both", None}
+
+
+def test_idle_devices_of_a_fleet(spark):
+    at = lambda day, hour: START + dt.timedelta(days=day, hours=hour)
+    rows = [(1, "a", at(0, 6), "10, 1, 9\n10, 1, 9"), (2, "b", at(0, 7), "bad"), (3, "b", at(0, 8), "0, 1, 9"), (4, "a", at(0, 9), "90, 1, 9\n10, 1, 9"),
+            (5, "a", at(2, 0), "90, 1, 9\n90, 1, 9"), (6, "a", at(2, 0), "10, 1, 9\n90, 1, 9"), (7, "b", at(3, 5), "bad"), (8, "b", at(4, 5), "70, 1, 9")]
+    schema = "sample_id long, host string, ts timestamp, raw string"
+    found = gpu.fleet_idle_daily(spark.createDataFrame(rows[::-1] + rows[:3], schema)).orderBy("day").collect()
+    seen = [((r.day - START.date()).days, r.most_idle, r.most_idle_from.astimezone(UTC), r.least_idle) for r in found]
+    assert seen == [(0, 3, at(0, 8), 0), (2, 2, at(2, 0), 2), (4, 2, at(4, 0), 1)]
+    assert gpu.fleet_idle_daily(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_records_that_are_referred_to_but_missing(spark):
+    people = spark.createDataFrame([("p1", "a1"), ("p2", "A1"), ("p3", "A1"), ("p4", None), ("p5", "")], "Id string, of string")
+    groups = spark.createDataFrame([("a1", "A1"), ("a2", "a1 ")], "Id string, parent string")
+    links = [("people", "of", "groups"), ("groups", "parent", "groups")]
+    found = missing_records({"people": people, "groups": groups}, links)
+    assert {tuple(r) for r in found.collect()} == {("groups", "A1", 2, 1), ("groups", "a1 ", 0, 1)}
+    assert missing_records({"people": people.limit(0), "groups": groups.limit(0)}, links).count() == 0
