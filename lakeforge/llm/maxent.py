@@ -3,13 +3,14 @@
 A word's chance is that of its class after the words before it, times that of
 the word within its class.  Classes follow from a word's last two bytes.  The
 class softmax has a bias and hashed features: the previous word, the one
-before it (a skip) and the pair.  Its weights come from gradient steps over
-all training texts, taken in every task and averaged.  Within classes, words
-weigh by their counts.
+before it (a skip) and the pair, in tables that grow with the training texts.
+Its weights come from gradient steps over all training texts, taken in every
+task and averaged.  Within classes, words weigh by their counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,11 @@ from lakeforge.llm.words import Words, constants, hashed_words, mix, segment_sum
 from lakeforge.session import materialize, run_dir, ship_package, table
 
 CLASSES = 32
-FEATURE_BITS = 12
+#: A kind of feature has this many slots, times the square root of the training tokens.
+SLOTS = 4
 STEP_TOKENS = 8192
+#: Training tokens that a task should have for each slot, so that the weights which tasks return stay smaller than the texts.
+SLOT_TOKENS = 128
 RATE = 0.3
 #: Words whose counts every task holds; other words meet their counts in a join.
 SHARED_WORDS = 400_000
@@ -49,7 +53,12 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, classes, offsets
 
 
-def features(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def feature_bits(n_tokens: int) -> int:
+    """Bits of a slot's number.  Slots grow as vocabularies do, with the square root of the tokens (Heaps' law)."""
+    return max(12, math.ceil(math.log2(SLOTS * math.sqrt(max(n_tokens, 1)))))
+
+
+def features(hashes: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
     """Rows of the weight table for each token; before a text stand end tokens."""
     one = np.concatenate(([END], hashes[:-1]))
     two = np.concatenate(([END, END], hashes[:-2]))[:len(hashes)]
@@ -57,13 +66,16 @@ def features(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     one[starts] = two[starts] = END
     second = starts + 1
     two[second[second < len(hashes)]] = END
-    shift = np.uint64(64 - FEATURE_BITS)
+    shift = np.uint64(64 - bits)
     found = [mix(one * _PAIR_KEY[0]), mix(two * _PAIR_KEY[1]), mix(one * _PAIR_KEY[0] ^ two * _PAIR_KEY[2])]
-    return np.stack([(f >> shift).astype(np.int64) + (k << FEATURE_BITS) for k, f in enumerate(found)])
+    return np.stack([(f >> shift).astype(np.int64) + (k << bits) for k, f in enumerate(found)])
 
 
 def class_chances(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = bias + weights[rows[0]] + weights[rows[1]] + weights[rows[2]]
+    logits = weights[rows[0]]
+    logits += weights[rows[1]]
+    logits += weights[rows[2]]
+    logits += bias
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
@@ -79,51 +91,64 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _gradient_steps(batches: Iterator[pa.RecordBatch], weights: np.ndarray, bias: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One pass of gradient steps from shared weights; returns this task's weights times its tokens."""
+    """One pass of gradient steps from shared weights; returns this task's weights times the tokens that met them."""
     weights = weights.copy()
+    bits = table_bits(weights)
+    met = np.zeros((len(weights), 1), np.float32)
     squares = np.full((len(weights), 1), 1e-2, np.float32)
-    seen = 0
     for batch in batches:
         for words in hashed_words(batch.column("text")):
             hashes, classes, offsets = tokens(words)
-            rows = features(hashes, offsets)
+            rows = features(hashes, offsets, bits)
             for at in range(0, len(hashes), STEP_TOKENS):
                 part = rows[:, at:at + STEP_TOKENS]
                 slope = class_chances(weights, bias, part)
                 slope[np.arange(len(slope)), classes[at:at + STEP_TOKENS]] -= 1
                 for own in part:
-                    order = np.argsort(own, kind="stable")
+                    order = np.argsort(own)
                     ordered = own[order]
                     begins = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
                     total = np.add.reduceat(slope[order], begins, axis=0)
                     row = ordered[begins]
-                    squares[row] += (total ** 2).mean(axis=1, keepdims=True)
-                    weights[row] -= RATE * total / np.sqrt(squares[row])
-            seen += len(hashes)
-    if seen:
-        task = TaskContext.get().partitionId()
-        for block, part in enumerate(np.split(weights.astype(np.float64) * seen, 1 << (FEATURE_BITS - 8))):
-            yield pa.record_batch({"block": [block], "task": [task], "tokens": [float(seen)], "weights": [part.tobytes()]})
+                    met[row, 0] += np.diff(begins, append=len(own))
+                    square = squares[row] + np.einsum("ij,ij->i", total, total)[:, None] / CLASSES
+                    squares[row] = square
+                    total *= RATE / np.sqrt(square)
+                    weights[row] -= total
+    task = TaskContext.get().partitionId()
+    for block, (part, times) in enumerate(zip(np.split(weights, 1 << (bits - 8)), np.split(met, 1 << (bits - 8)))):
+        if times.any():
+            yield pa.record_batch({"block": [block], "task": [task], "weights": [np.hstack([part * times, times]).tobytes()]})
 
 
 def _sum_weights(rows: pa.Table) -> pa.Table:
-    total = np.sum([np.frombuffer(w.as_py()) for w in rows.column("weights")], axis=0)
-    return pa.table({"block": rows.column("block")[:1], "task": pa.array([0]), "weights": [total.tobytes()],
-                     "tokens": [sum(rows.column("tokens").to_pylist())]})
+    total = np.sum([np.frombuffer(w.as_py(), np.float32) for w in rows.column("weights")], axis=0, dtype=np.float64)
+    return pa.table({"block": rows.column("block")[:1], "task": pa.array([0]), "weights": [total.astype(np.float32).tobytes()]})
+
+
+def table_bits(weights: np.ndarray) -> int:
+    return (len(weights) // 3).bit_length() - 1
 
 
-def fit_weights(texts: DataFrame, bias: np.ndarray, rounds: int = 1) -> np.ndarray:
-    """Weights averaged over the tasks' gradient steps, by tokens."""
-    weights = np.zeros((3 << FEATURE_BITS, CLASSES), np.float32)
-    schema = "block long, task long, tokens double, weights binary"
+def fit_weights(texts: DataFrame, bias: np.ndarray, n_tokens: int, rounds: int = 1) -> np.ndarray:
+    """Weights averaged over the tasks' gradient steps, each by the tokens that met it."""
+    bits = feature_bits(n_tokens)
+    weights = np.zeros((3 << bits, CLASSES), np.float32)
+    context = texts.sparkSession.sparkContext
+    tasks = max(context.defaultParallelism, n_tokens // (SLOT_TOKENS << bits))
+    texts = texts.coalesce(tasks)
+    schema = "block long, task long, weights binary"
     for _ in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast((weights, bias))
+        shared = context.broadcast((weights, bias))
         parts = texts.mapInArrow(lambda b: _gradient_steps(b, *shared.value), schema)
         # Blocks are summed in two levels, so no group holds more than a share of the tasks.
-        some = parts.groupBy("block", F.expr("task % 64 as part")).applyInArrow(_sum_weights, schema)
-        sums = some.groupBy("block").applyInArrow(_sum_weights, schema).collect()
-        if sums:
-            weights = np.concatenate([np.frombuffer(r["weights"]).reshape(-1, CLASSES) / r["tokens"] for r in sorted(sums)]).astype(np.float32)
+        some = parts.groupBy("block", F.expr(f"task % {tasks // 16 + 1} as part")).applyInArrow(_sum_weights, schema)
+        weights = weights.copy()
+        blocks = np.split(weights, 1 << (bits - 8))
+        for row in some.groupBy("block").applyInArrow(_sum_weights, schema).toLocalIterator():
+            sums = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES + 1)
+            known = sums[:, -1] > 0
+            blocks[row["block"]][known] = sums[known, :-1] / sums[known, -1:]
     return weights
 
 
@@ -149,7 +174,7 @@ def _scores(batches: Iterator[pa.RecordBatch], weights, bias, shared_words, shar
     for batch in batches:
         for words in hashed_words(batch.column("text")):
             hashes, classes, offsets = tokens(words)
-            rows = features(hashes, offsets)
+            rows = features(hashes, offsets, table_bits(weights))
             model = -class_logs[classes]
             for at in range(0, len(hashes), STEP_TOKENS):
                 part = slice(at, at + STEP_TOKENS)
@@ -187,7 +212,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     for row in by_class:
         totals[row["class"]], words[row["class"]] = row["n"], row["words"]
     bias = np.log((totals + 1) / (totals + 1).sum()).astype(np.float32)
-    weights = fit_weights(training.select("text"), bias)
+    weights = fit_weights(training.select("text"), bias, int(totals.sum()))
     top = frequent_words(counts, SHARED_WORDS)
     shared = spark.sparkContext.broadcast((weights, bias, top["word"].to_numpy(), top["n"].to_numpy().astype(np.float64),
                                            np.log10(totals + words + 1)))

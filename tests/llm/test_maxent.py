@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 
 from lakeforge.llm import maxent
 
@@ -32,3 +33,10 @@ def test_context_beats_counts_on_held_out_texts(spark, sf001):
     assert row.n > 50 and row.model > row.base
     one = found.where("doc_id = 5").first()
     assert one.held_out == (zlib.crc32(b"5") % 7 == 2)
+
+
+def test_larger_corpora_tell_more_contexts_apart():
+    words = np.random.default_rng(1).integers(0, 1 << 63, 100_000).astype(np.uint64)
+    offsets = np.array([0, len(words)])
+    told = [len(np.unique(maxent.features(words, offsets, maxent.feature_bits(n))[2])) for n in (10**5, 10**8, 10**10)]
+    assert told[0] == 4096 and told[1] > 10 * told[0] and told[2] > told[1]
