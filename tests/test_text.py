@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeforge.functions.textsplit import recursive_chunks
 from lakeforge.operators import inference, prompts, text
 from lakeforge.plans import text as text_plans
+from lakeforge.session import small_batches
 from tests.conftest import same_rows
 
 
@@ -124,3 +126,10 @@ def test_a_key_sentence_at_the_end_can_be_chosen(spark):
     assert found[1] == key
     assert found[2] == found[3] == "" and found[5] == "One. Two."
     assert len(found[4].split()) == 130
+
+
+def test_batches_are_cut_small_and_whole():
+    batches = [pa.record_batch({"n": list(range(600))}), pa.record_batch({"n": [600]})]
+    small = list(small_batches(iter(batches)))
+    assert [b.num_rows for b in small] == [256, 256, 88, 1]
+    assert [n for b in small for n in b.column("n").to_pylist()] == list(range(601))
