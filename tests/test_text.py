@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeforge.functions.textsplit import recursive_chunks
-from lakeforge.operators import inference, prompts, text
+from lakeforge.operators import embedding, inference, prompts, text
 from lakeforge.plans import text as text_plans
 from lakeforge.session import small_batches
 from tests.conftest import same_rows
@@ -133,3 +133,18 @@ def test_batches_are_cut_small_and_whole():
     small = list(small_batches(iter(batches)))
     assert [b.num_rows for b in small] == [256, 256, 88, 1]
     assert [n for b in small for n in b.column("n").to_pylist()] == list(range(601))
+
+
+class _BatchSizes:
+    """A model whose vectors tell how many texts it was given at once."""
+
+    def __call__(self):
+        return self
+
+    def embed(self, texts):
+        return [[float(len(texts))]] * len(texts)
+
+
+def test_embedding_models_get_few_texts_at_once(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('text ', id) as text").repartition(4)
+    assert max(r.embedding[0] for r in embedding.embed(docs, factory=_BatchSizes()).collect()) <= 256
