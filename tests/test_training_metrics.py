@@ -123,6 +123,23 @@ def _canonical(objects):
     return sorted(json.dumps(o, sort_keys=True, default=str) for o in rounded)
 
 
+def test_requests_meet_totals_instead_of_rows(spark):
+    at = lambda day, hour: dt.datetime(2026, 5, day, hour)
+    data = spark.createDataFrame([("X", "a", 1.0, at(1, 9)), ("X", "a", 2.0, at(1, 11)), ("X", "b", 4.0, at(2, 9)), ("X", "a", 8.0, at(3, 9)),
+                                  ("Y", None, None, at(2, 0))], "Stage string, Account string, Amount double, LastModifiedDate timestamp")
+    asked = ["count", "count_distinct:Account", "sum:Amount", "max:Account"]
+    requests = spark.createDataFrame([
+        (1, "deals", asked, '{"Stage": "*"}', None),
+        (2, "deals", asked, '{"Stage": "X"}', "2026-05-01T10:00:00Z/2026-05-03T09:00:00Z"),
+        (3, "deals", asked, None, "2026-05-01T11:00:00Z/2026-05-03T09:00:01Z"),
+    ], "req_id long, dataset_id string, metrics array<string>, dimensions string, time_range string")
+    answers = metrics.answer_requests(requests, {"deals": data})
+    # Counting a request's distinct values itself would shuffle a row per request and value.
+    assert "(distinct " not in answers._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    found = {r.req_id: sorted(tuple(o.get(k) for k in ["Stage", *asked]) for o in json.loads(r.results)) for r in answers.collect()}
+    assert found == {1: [("X", 4, 2, 15.0, "b"), ("Y", 1, 0, None, None)], 2: [("X", 2, 2, 6.0, "b")], 3: [(None, 4, 2, 14.0, "b")]}
+
+
 def test_one_short_batch_per_split_whatever_the_shuffle_width(spark):
     rows = spark.range(203).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 150, "train").when(
         F.col("id") < 197, "validation").alias("split"))
