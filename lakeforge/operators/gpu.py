@@ -35,16 +35,21 @@ def device_lines(raw: Column) -> Column:
     stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
     lines = F.split(stripped, r"\r?\n")
 
-    def parse(line: Column, idx: Column) -> Column:
-        nums = [F.regexp_extract(line, LINE_PATTERN, g).try_cast("int") for g in (1, 2, 3)]
-        ok = line.rlike(LINE_PATTERN) & nums[0].isNotNull() & nums[1].isNotNull() & nums[2].isNotNull()
+    # Each line is matched once: what a nested call returns is not worked out again for every use.
+    def read(line: Column) -> Column:
+        found = F.when(line.rlike(LINE_PATTERN), F.regexp_extract_all(line, F.lit("[+-]?[0-9]+"), F.lit(0)))
+        return F.struct(line.alias("line"), F.transform(found, lambda n: n.try_cast("int")).alias("nums"))
+
+    def device(parsed: Column, idx: Column) -> Column:
+        nums = [F.get(parsed.nums, i) for i in range(3)]
+        ok = nums[0].isNotNull() & nums[1].isNotNull() & nums[2].isNotNull()
         util, used, total = [F.when(ok, n) for n in nums]
         return F.struct(
             idx.cast("int").alias("gpu_id"), util.alias("utilization"), used.alias("memory_used"),
             total.alias("memory_total"), F.when(ok, F.try_subtract(nums[2], nums[1])).alias("available_memory"),
-            F.when(~ok, F.concat(F.lit("unreadable device line: "), line)).alias("error"))
+            F.when(~ok, F.concat(F.lit("unreadable device line: "), parsed.line)).alias("error"))
 
-    return F.transform(lines, parse)
+    return F.transform(F.transform(lines, read), device)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeforge.operators import gpu, inventory
 from lakeforge.plans import gpu as gpu_plans
@@ -128,3 +129,12 @@ def test_resources_without_an_id_are_kept(spark):
     assert resources.count() == 7
     counts = {r.service: (r.resource_count, r.resource_ids) for r in inventory.service_inventory(resources).collect()}
     assert counts == {"ec2": (1, ["i-1"]), "rds": (0, []), "cloudwatch": (0, []), "s3": (1, ["b"])}
+
+
+def test_each_device_line_is_matched_once(spark):
+    samples = spark.createDataFrame([(1, "a", "1, 2, 3\n+4,5 ,6\r\n7, 8\n\n99999999999, 1, 2")], "sample_id int, host string, raw string") \
+        .withColumn("ts", F.lit("2026-05-01 10:20:00").cast("timestamp"))
+    devices = samples.select(F.inline(gpu.device_lines(F.col("raw"))))
+    assert devices._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert [(r.utilization, r.available_memory, r.error is None) for r in devices.collect()] == [
+        (1, 1, True), (4, 1, True), (None, None, False), (None, None, False), (None, None, False)]
