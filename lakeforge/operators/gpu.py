@@ -118,13 +118,14 @@ def hourly_utilization(samples: DataFrame) -> DataFrame:
     partial (map-side) aggregation, so a host with a large share of the
     samples is combined before the shuffle.
     """
-    devices = device_lines(F.col("raw"))
-    readable = F.filter(devices, lambda d: d.error.isNull())
-    util_sum = F.aggregate(readable, F.lit(0).cast("bigint"), lambda acc, d: acc + d.utilization.cast("bigint"))
-    idle = F.size(F.filter(readable, lambda d: d.utilization < IDLE_BELOW))
-    per_sample = distinct_samples(samples).select(
-        "host", F.date_trunc("hour", "ts").alias("hour"), F.size(readable).alias("n"), util_sum.alias("u"),
-        idle.alias("idle"))
+    def add(acc: Column, d: Column) -> Column:
+        idle = F.when(d.utilization < IDLE_BELOW, 1).otherwise(0)
+        return F.when(d.error.isNotNull(), acc).otherwise(F.struct(
+            (acc.n + 1).alias("n"), (acc.u + d.utilization).alias("u"), (acc.idle + idle).alias("idle")))
+
+    zero = F.lit(0).cast("bigint")
+    totals = F.aggregate(device_lines(F.col("raw")), F.struct(zero.alias("n"), zero.alias("u"), zero.alias("idle")), add)
+    per_sample = distinct_samples(samples).select("host", F.date_trunc("hour", "ts").alias("hour"), F.inline(F.array(totals)))
     return (per_sample.groupBy("host", "hour")
             .agg(F.count(F.lit(1)).alias("samples"), F.sum("n").alias("readings"),
                  F.try_divide(F.sum("u"), F.sum("n")).alias("mean_utilization"), F.sum("idle").alias("idle_readings"))

@@ -135,6 +135,9 @@ def test_each_device_line_is_matched_once(spark):
     samples = spark.createDataFrame([(1, "a", "1, 2, 3\n+4,5 ,6\r\n7, 8\n\n99999999999, 1, 2")], "sample_id int, host string, raw string") \
         .withColumn("ts", F.lit("2026-05-01 10:20:00").cast("timestamp"))
     devices = samples.select(F.inline(gpu.device_lines(F.col("raw"))))
-    assert devices._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    hours = gpu.hourly_utilization(samples)
+    for df in (devices, hours):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
     assert [(r.utilization, r.available_memory, r.error is None) for r in devices.collect()] == [
         (1, 1, True), (4, 1, True), (None, None, False), (None, None, False), (None, None, False)]
+    assert [tuple(r)[2:] for r in hours.collect()] == [(1, 2, 2.5, 2)]
