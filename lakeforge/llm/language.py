@@ -44,10 +44,15 @@ def folded(data: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Code lengths in bits: ``short[pair]`` after two bytes, ``long[tree[context], code]`` after three known ones."""
+    """Code lengths in bits: ``short[pairs[pair], code]`` after two bytes, ``long[tree[pairs[pair], first], code]`` after three known ones.
+
+    Pairs that no text taught share the row of their last byte, so the tables
+    grow with the contexts that were seen.
+    """
 
     languages: list[str]
     codes: np.ndarray
+    pairs: np.ndarray
     short: np.ndarray
     tree: np.ndarray
     long: np.ndarray
@@ -96,7 +101,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Model:
 def _code_lengths(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Model:
     languages = sorted(set(lang))
     if not languages:
-        return Model([], *np.zeros((4, 0)))
+        return Model([], *np.zeros((5, 0)))
     each = np.bincount(gram & 255, n, 256)
     common = np.argsort(-each, kind="stable")[:CODES - 1]
     common = common[each[common] > 0]
@@ -104,9 +109,14 @@ def _code_lengths(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Model:
     codes[common] = np.arange(len(common))
     a, b, c, d = (codes[(gram >> shift) & 255].astype(np.int64) for shift in (24, 16, 8, 0))
     contexts, context = np.unique((a * CODES + b) * CODES + c, return_inverse=True)
-    tree = np.full(CODES ** 3, -1, np.int32)
-    tree[contexts] = np.arange(len(contexts))
-    short = np.zeros((CODES ** 3, len(languages)), np.float32)
+    seen = np.unique(b * CODES + c)
+    last = np.append(seen % CODES, np.arange(CODES))
+    pairs = np.tile(np.arange(len(seen), len(last), dtype=np.int32), CODES)
+    pairs[seen] = np.arange(len(seen))
+    parent = pairs[contexts % CODES ** 2]
+    tree = np.full(len(last) * CODES, -1, np.int32)
+    tree[parent * CODES + contexts // CODES ** 2] = np.arange(len(contexts))
+    short = np.zeros((len(last), CODES, len(languages)), np.float32)
     long = np.zeros((len(contexts), CODES, len(languages)), np.float32)
     for k, name in enumerate(languages):
         own = lang == name
@@ -117,10 +127,10 @@ def _code_lengths(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Model:
         chance = np.full((1, CODES), 1 / CODES)
         chance = _escape(counts(np.zeros_like(c), 1), chance)
         chance = _escape(counts(c, CODES), chance)
-        chance = _escape(counts(b * CODES + c, CODES ** 2), np.tile(chance, (CODES, 1)))
-        short[:, k] = -np.log2(chance).reshape(-1)
-        long[:, :, k] = -np.log2(_escape(counts(context, len(contexts)), chance[contexts % CODES ** 2]))
-    return Model(languages, codes, short, tree, long.reshape(-1, len(languages)))
+        chance = _escape(counts(pairs[b * CODES + c], len(last)), chance[last])
+        short[:, :, k] = -np.log2(chance)
+        long[:, :, k] = -np.log2(_escape(counts(context, len(contexts)), chance[parent]))
+    return Model(languages, codes, pairs, short.reshape(-1, len(languages)), tree, long.reshape(-1, len(languages)))
 
 
 def _escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -139,10 +149,12 @@ def code_lengths(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]
     for first, last in row_chunks(offsets):
         bounds = offsets[first:last + 1] - offsets[first]
         grams = _grams(model.codes[folded(data[offsets[first]:offsets[last]])], bounds, CODES, int(model.codes[32]))
-        node = model.tree[grams >> np.uint32(CODES.bit_length() - 1)]
-        costs = model.long[np.maximum(node, 0) * CODES + (grams & np.uint32(CODES - 1))]
+        width = CODES.bit_length() - 1
+        code, pair = grams & np.uint32(CODES - 1), model.pairs[grams >> np.uint32(width) & np.uint32(CODES ** 2 - 1)]
+        node = model.tree[pair * CODES + (grams >> np.uint32(3 * width)).view(np.int32)]
+        costs = model.long[np.maximum(node, 0) * CODES + code.view(np.int32)]
         unknown = np.flatnonzero(node < 0)
-        costs[unknown] = model.short[grams[unknown] & np.uint32(CODES ** 3 - 1)]
+        costs[unknown] = model.short[pair[unknown] * CODES + code[unknown].view(np.int32)]
         for k in range(len(model.languages)):
             bits[first:last, k] = segment_sums(costs[:, k].astype(np.float64), bounds)
     return bits, np.diff(offsets)

@@ -36,6 +36,14 @@ def test_chances_sum_to_one_and_texts_are_independent():
     assert np.allclose(together, alone, atol=1e-3)
 
 
+def test_tables_grow_with_the_contexts_seen():
+    grams = np.frombuffer(b"   t  ththe he catsat ", np.uint8)[:20].reshape(5, 4).astype(np.int64) @ 256 ** np.arange(3, -1, -1)
+    model = language._code_lengths(np.array(["en"] * 5), grams, np.ones(5))
+    assert sum(table.nbytes for table in model[1:]) < 1_000_000
+    unseen, last_only = (language.code_lengths(pa.array([text]), model)[0] for text in ("qzxt", "xqzt"))
+    assert np.isfinite(unseen).all() and np.isclose(unseen, last_only)
+
+
 def test_copies_do_not_fill_the_sample(spark):
     rows = [(f"{word} and the other words of text {word}", "en") for word in ("one", "two", "three", "four", "five", "six")]
     once = spark.createDataFrame(rows, "text string, lang string")
